@@ -101,3 +101,31 @@ def ohlc_violations(vendor: DataFrame) -> DataFrame:
     flagged = vendor.withColumn("violation", violation).where(F.col("violation").isNotNull())
     return (flagged.groupBy(*vendor.columns, "violation").agg(F.count(F.lit(1)).alias("copies"))
             .select("fetch_id", "symbol", "bar_ts", "violation", "copies"))
+
+
+def wide_column(symbol: str, field: str, sep: str = "|") -> str:
+    """Name of the (symbol, field) column of a wide response."""
+    return f"{symbol}{sep}{field}"
+
+
+def wide_to_long(wide: DataFrame, symbols: list[str], fields: list[str] = MEASURES,
+                 id_cols: tuple[str, ...] = ("fetch_id", "bar_ts"), members: str | None = "symbols",
+                 sep: str = "|") -> DataFrame:
+    """Split a wide response into one row per (ids, symbol), every field passing through.
+
+    ``wide`` has one column per (symbol, field), named ``<symbol><sep><field>``
+    (symbols may hold dots).  ``members`` names an array column listing the
+    symbol groups each row's response actually has, so one frame can hold
+    responses with different symbol sets; rows are produced for every group
+    of the row's response, empty ones included (all fields null).  The
+    unpivot is a single generator (one Expand-like projection), no shuffle.
+    """
+    groups = F.array(*[
+        F.struct(F.lit(s).alias("symbol"),
+                 *[F.col(f"`{wide_column(s, f, sep)}`").alias(f) for f in fields])
+        for s in symbols])
+    keep = list(id_cols) + ([members] if members else [])
+    long = wide.select(*keep, F.inline(groups))
+    if members:
+        long = long.where(F.array_contains(F.col(members), F.col("symbol")))
+    return long.select(*id_cols, "symbol", *fields)
