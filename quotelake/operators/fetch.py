@@ -89,7 +89,9 @@ class RemoteProvider:
     symbols, period, interval and started_at.  The answer is long form with
     the columns of ``PROVIDER_BAR_SCHEMA`` (a missing ``symbol`` means the
     chunk's only symbol).  Failed calls are retried ``retries`` times and
-    then reported in the result as a row with ``error`` set.
+    then reported in the result as a row with ``error`` set.  A NaN in the
+    answer arrives as null (pandas and Arrow do not keep the difference);
+    both mean a missing measure.
     """
 
     call: Callable[[dict], pd.DataFrame]
