@@ -21,7 +21,6 @@ from quotelake.functions.timefmt import (
     iso_micros_naive,
     iso_seconds_utc,
     parse_iso,
-    parse_number,
 )
 from quotelake.schemas import BAR_FIELDS, BAR_MESSAGE_SCHEMA, TICK_MESSAGE_SCHEMA
 
@@ -57,13 +56,14 @@ def decode_columns(df: DataFrame, schema: T.StructType = BAR_MESSAGE_SCHEMA,
 
 def finite_double(text: Column) -> Column:
     """The text as a double when it is a finite decimal or exponent number, else null."""
-    return finite_or_null(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    d = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def integral_long(text: Column) -> Column:
     """The text as a whole number (``1200.0`` and ``1.2345678E7`` count), else null."""
-    d = parse_number(text)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    d = text.try_cast("decimal(38,9)")
+    return F.when(text.rlike(NUMBER_PATTERN) & (d == F.floor(d)), d.try_cast("bigint"))
 
 
 def typed_bar_columns(prefix: str = "") -> list[Column]:
@@ -103,6 +103,16 @@ def typed_tick_columns(prefix: str = "") -> list[Column]:
 
 # ---------------------------------------------------------------- quarantine
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a let binding).
+
+    Spark inlines a column expression everywhere it is referenced; wrapping
+    it in a one-element array and a lambda computes it once per row however
+    often ``body`` uses it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def quarantine_reason(value: Column) -> Column:
     """Why a bar message cannot be used, or null for a good message.
 
@@ -114,36 +124,38 @@ def quarantine_reason(value: Column) -> Column:
     * ``bad_bar``       - symbol missing, null or empty; datetime missing or not
       ISO-8601; or a measure holding something other than a number, a bare
       NaN or null.
+
+    The message is parsed once, strictly (bare NaN read as null), into a
+    variant whose member types tell numbers from strings and objects.
     """
-    text = message_text(value)
-    strict = F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null"))
-    top_type = F.schema_of_variant(strict)
-    fields = F.from_json(text, BAR_MESSAGE_SCHEMA)
-
-    def member(key: str) -> Column:
-        return F.try_variant_get(strict, f"$.{key}", "variant")
-
-    has_any_key = None
-    for key in BAR_FIELDS:
-        present = member(key).isNotNull()
-        has_any_key = present if has_any_key is None else (has_any_key | present)
-
-    bad_measure = None
-    for key in BAR_MEASURE_KEYS:
-        v = member(key)
-        bad = v.isNotNull() & ~F.schema_of_variant(v).rlike(_NUMERIC_VARIANT)
-        bad_measure = bad if bad_measure is None else (bad_measure | bad)
-
-    symbol = fields["symbol"]
-    bad_bar = (symbol.isNull() | (symbol == "")
-               | parse_iso(fields["datetime"], offsets=True).isNull()
-               | bad_measure)
-    return (
-        F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_value"))
-        .when(text.isNull() | strict.isNull() | ~top_type.startswith("OBJECT"), F.lit("not_object"))
-        .when(~has_any_key, F.lit("no_bar_fields"))
-        .when(bad_bar, F.lit("bad_bar"))
-    )
+    def parsed(text: Column) -> Column:
+        return F.struct(
+            text.alias("text"),
+            F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null")).alias("v"),
+            F.from_json(text, T.StructType([T.StructField("symbol", T.StringType()),
+                                            T.StructField("datetime", T.StringType())])).alias("f"))
+
+    def classify(m: Column) -> Column:
+        v = m["v"]
+
+        def member(key: str) -> Column:
+            return F.try_variant_get(v, f"$.{key}", "variant")
+
+        has_any_key = F.lit(False)
+        for key in BAR_FIELDS:
+            has_any_key = has_any_key | member(key).isNotNull()
+        bad_measure = F.lit(False)
+        for key in BAR_MEASURE_KEYS:
+            bad_measure = bad_measure | ~F.coalesce(F.schema_of_variant(member(key)), F.lit("VOID")).rlike(_NUMERIC_VARIANT)
+        symbol = m["f"]["symbol"]
+        bad_bar = (symbol.isNull() | (symbol == "")
+                   | parse_iso(m["f"]["datetime"], offsets=True).isNull() | bad_measure)
+        return (F.when(m["text"].isNull() | v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
+                .when(~has_any_key, F.lit("no_bar_fields"))
+                .when(bad_bar, F.lit("bad_bar")))
+
+    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_value"))
+            .otherwise(bind(parsed(message_text(value)), classify)))
 
 
 # ---------------------------------------------------------------- encoding

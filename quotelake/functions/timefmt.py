@@ -76,8 +76,8 @@ def parse_number(text: Column) -> Column:
 
 def epoch_text_to_ts(text: Column) -> Column:
     """Epoch seconds given as number text, rounded to the nearest microsecond."""
-    micros = F.round(parse_number(text) * F.lit(MICROS_PER_SECOND), 0)
-    return F.timestamp_micros(micros.try_cast("bigint"))
+    micros = F.round(text.try_cast("decimal(38,9)") * F.lit(MICROS_PER_SECOND), 0)
+    return F.when(text.rlike(NUMBER_PATTERN), F.timestamp_micros(micros.try_cast("bigint")))
 
 
 def lookback_start(as_of: Column, period: Column) -> Column:

@@ -129,3 +129,28 @@ def wide_to_long(wide: DataFrame, symbols: list[str], fields: list[str] = MEASUR
     if members:
         long = long.where(F.array_contains(F.col(members), F.col("symbol")))
     return long.select(*id_cols, "symbol", *fields)
+
+
+def slot_column(slot: int, field: str, sep: str = "|") -> str:
+    """Name of field ``field`` of column group ``slot`` in a stacked wide response."""
+    return f"{slot}{sep}{field}"
+
+
+def slotted_wide_to_long(wide: DataFrame, slots: int, fields: list[str] = MEASURES,
+                         id_cols: tuple[str, ...] = ("fetch_id", "bar_ts"), names: str = "symbols",
+                         sep: str = "|") -> DataFrame:
+    """Split stacked wide responses into one row per (ids, symbol).
+
+    Responses to different requests have different symbol sets, so when many
+    are stacked in one table each keeps its symbols in request order in the
+    array column ``names`` and column group ``i`` (``<i><sep><field>``)
+    holds the fields of ``names[i]``.  Only the groups a row's response has
+    are generated (at most ``slots``, the widest request), empty ones
+    included with null fields.  One generator, no shuffle.
+    """
+    groups = F.array(*[
+        F.struct(F.lit(i).alias("_slot"), *[F.col(f"`{slot_column(i, f, sep)}`").alias(f) for f in fields])
+        for i in range(slots)])
+    present = F.slice(groups, 1, F.least(F.size(names), F.lit(slots)))
+    long = wide.select(*id_cols, names, F.inline(present))
+    return long.select(*id_cols, F.element_at(names, F.col("_slot") + 1).alias("symbol"), *fields)
