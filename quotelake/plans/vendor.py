@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.codec import bar_message
 from quotelake.operators import audit, publish, vendor
-from quotelake.operators.universe import supported_runs
-from quotelake.plans.universe import _read, run_chunks
+from quotelake.operators.fetch import TableProvider, fetch_bars
+from quotelake.operators.universe import distinct_symbols, supported_runs, universe_entries
+from quotelake.plans.universe import _read, page_symbol_table, run_chunks
 from quotelake.schemas import MEASURES
 
 # Vendor rows in which at least one measure is present (null and NaN are missing).
@@ -116,7 +118,6 @@ def iso_bar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_vendor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vendor row encoded as a JSON bar message with its resolved symbol."""
-    from quotelake.functions.codec import bar_message
     runs = _read(spark, tables_dir, "publish_runs").select("run_id", "started_at")
     resolved = vendor.resolve_symbols(_vendor(spark, tables_dir), run_chunks(spark, tables_dir)).join(runs, "run_id", "left")
     value = bar_message(F.col("open"), F.col("high"), F.col("low"), F.col("close"), F.col("adj_close"),
@@ -141,9 +142,7 @@ def symbol_bars(spark: SparkSession, tables_dir: str, symbol: str = "qzx") -> Da
 
 def fetched_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of every supported run's chunks from the vendor table used as provider."""
-    from quotelake.operators.fetch import TableProvider, fetch_bars
     runs = _read(spark, tables_dir, "publish_runs")
-    from quotelake.plans.universe import page_symbol_table
     result = fetch_bars(runs, page_symbol_table(spark, tables_dir), TableProvider(_vendor(spark, tables_dir)))
     return result.bars
 
@@ -162,7 +161,6 @@ def missing_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from quotelake.plans.universe import page_symbol_table
     runs = _read(spark, tables_dir, "publish_runs")
     return publish.snapshot_messages(runs, page_symbol_table(spark, tables_dir), _vendor(spark, tables_dir))
 
@@ -180,8 +178,6 @@ def overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of every publish run: outcome, requested and missing symbols, messages."""
-    from quotelake.operators.universe import distinct_symbols, universe_entries
-    from quotelake.plans.universe import page_symbol_table
     runs = _read(spark, tables_dir, "publish_runs")
     distinct = distinct_symbols(universe_entries(runs, page_symbol_table(spark, tables_dir)))
     chunks = run_chunks(spark, tables_dir, supported_only=True)

@@ -207,3 +207,22 @@ def test_publish_counts(spark, sf001, world):
                    else "no_data" if msgs == 0 else "published")
         outcomes[(run_id, outcome, requested, miss.get(run_id, 0) if ok else 0, msgs)] += 1
     assert rows(vendor.outcomes(spark, sf001)) == outcomes
+
+
+def test_publish_one_run(spark, sf001, world, tmp_path):
+    """A scheduler call with one run's parameters and clock publishes the same messages as the batch job."""
+    from quotelake.operators.pages import page_symbols
+    from quotelake.sources.topics import Transport, read_topics
+
+    run = next(r for r in world["runs"].values() if r["api_name"] == "quotes_v1" and r["use_explicit"]
+               and len(r["symbols"]) > 3)
+    out = streams.publish_one_run(
+        spark, run_id=run["run_id"], as_of=run["started_at"].strftime("%Y-%m-%d %H:%M:%S.%f"),
+        period=run["period"], interval=run["interval"], batch_size=run["batch_size"], topic=run["topic"],
+        vendor=read_table(spark, sf001, "vendor_responses"), transport=Transport.files(str(tmp_path / "topics")),
+        outbox=str(tmp_path / "outbox"), symbols=list(run["symbols"]))
+    expected = {k for k in expected_snapshot(world) if k[0] == run["run_id"]}
+    got = {(r["run_id"], r["symbol"], r["bar_ts"]) for r in out.collect()}
+    assert got == expected
+    published = read_topics(spark, Transport.files(str(tmp_path / "topics")), [run["topic"]])
+    assert published.count() == len(expected)
