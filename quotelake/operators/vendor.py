@@ -9,7 +9,7 @@ chunk table, so wide rows never go through that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.measures import any_present, present
@@ -56,11 +56,20 @@ def latest_fetch(rows: DataFrame, keys: tuple[str, ...] = ("run_id", "chunk_id",
     """Keep, per key, only the rows of the greatest ``fetch_id`` that has any row for it.
 
     A later fetch replaces a symbol's whole series; symbols absent from it
-    keep the earlier one.  Empty rows count as rows.
+    keep the earlier one.  Empty rows count as rows.  The greatest fetch
+    per key is a partially aggregated maximum (one small row per key), and
+    rows are kept by an equi-join on (keys, fetch_id): the planner can
+    broadcast the small side, and adaptive execution splits a hot key of a
+    shuffled join, where a window would put all of one key's rows in one task.
+    A null symbol is a key of its own.
     """
-    w = Window.partitionBy(*keys)
-    return (rows.withColumn("_latest", F.max("fetch_id").over(w))
-            .where(F.col("fetch_id") == F.col("_latest")).drop("_latest"))
+    null_safe = [k for k in keys if k == "symbol"]
+    latest = rows.groupBy(*keys).agg(F.max("fetch_id").alias("fetch_id"))
+    if not null_safe:
+        return rows.join(latest, [*keys, "fetch_id"], "left_semi")
+    cond = [rows[k].eqNullSafe(latest[k]) if k in null_safe else rows[k] == latest[k] for k in keys]
+    cond.append(rows["fetch_id"] == latest["fetch_id"])
+    return rows.join(latest, cond, "left_semi")
 
 
 def drop_empty_bars(rows: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
