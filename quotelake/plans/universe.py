@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators import audit, pages, universe
 from quotelake.session import use_utc
@@ -81,7 +80,3 @@ def retried_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schedule slots that ran more than once, with their runs."""
     return audit.run_retries(_read(spark, tables_dir, "publish_runs"))
 
-
-def run_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run table with universes resolved, for inspection."""
-    return run_universes(spark, tables_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("entries"))

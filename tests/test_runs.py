@@ -211,7 +211,6 @@ def test_publish_counts(spark, sf001, world):
 
 def test_publish_one_run(spark, sf001, world, tmp_path):
     """A scheduler call with one run's parameters and clock publishes the same messages as the batch job."""
-    from quotelake.operators.pages import page_symbols
     from quotelake.sources.topics import Transport, read_topics
 
     run = next(r for r in world["runs"].values() if r["api_name"] == "quotes_v1" and r["use_explicit"]

@@ -1,6 +1,5 @@
 """Streaming jobs over several micro-batches, and the lake sink scenarios."""
 
-import json
 import os
 from collections import Counter
 
