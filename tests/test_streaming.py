@@ -177,3 +177,27 @@ def test_landed_hourly_bars(spark, sf0001):
                 .where("bar_ts >= timestamp'2024-03-01' and bar_ts < timestamp'2024-04-01'")
                 .select(F.col("ticker").alias("symbol"), "bar_ts", "open", "high", "low", "close", "volume"))
     assert rows(streams.landed_hourly_bars(spark, sf0001)) == rows(expected)
+
+
+def test_live_bars_correction_moves_a_trade(spark, tmp_path):
+    """Made-up ticks: trade 2 is corrected to another day; its old bar must lose it."""
+    schema = ("trade_id bigint, ticker string, ts timestamp, price double, size bigint, venue string, "
+              "conditions array<string>, received_at timestamp")
+
+    def part(rows, name):
+        df = spark.createDataFrame(rows, schema.replace("ts timestamp", "ts string").replace("received_at timestamp", "received_at string"))
+        df = df.withColumn("ts", F.to_timestamp("ts")).withColumn("received_at", F.to_timestamp("received_at"))
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "ticks"))
+        return df
+
+    a = part([(1, "AB", "2024-03-04 14:10:00", 10.0, 5, "X", [], "2024-03-04 14:10:01"),
+              (2, "AB", "2024-03-04 14:20:00", 12.0, 1, "X", [], "2024-03-04 14:20:01")], "a")
+    job = LiveBars(spark, str(tmp_path / "state"))
+    drain_into(stream_parquet_table(spark, str(tmp_path / "ticks")), job, str(tmp_path / "ckpt"))
+    b = part([(2, "AB", "2024-03-05 15:00:00", 11.0, 3, "X", ["C"], "2024-03-05 16:00:00"),
+              (2, "AB", "2024-03-04 14:20:00", 12.0, 1, "X", [], "2024-03-04 14:20:01")], "b")
+    job2 = LiveBars(spark, str(tmp_path / "state"))
+    drain_into(stream_parquet_table(spark, str(tmp_path / "ticks")), job2, str(tmp_path / "ckpt"))
+    got = {(r["bar_ts"].isoformat(), r["open"], r["close"], r["volume"], r["trades"]) for r in job2.result().collect()}
+    assert got == {("2024-03-04T14:00:00", 10.0, 10.0, 5, 1), ("2024-03-05T15:00:00", 11.0, 11.0, 3, 1)}
+    assert rows(job2.result()) == rows(tick_bars(a.unionByName(b), "60m"))
