@@ -30,6 +30,40 @@ from quotelake.sources.topics import stream_topics
 
 LANDED_TOPIC = "bars-landed"
 
+# Hourly bars of listed symbols over March 2024, as they should land (DuckDB dialect).
+LANDED_HOURLY_BARS_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_id
+           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST) AS rn
+  FROM ticks),
+t AS (SELECT * FROM v WHERE rn = 1 AND price IS NOT NULL),
+b AS (
+  SELECT ticker, time_bucket(INTERVAL 60 MINUTE, ts) AS bar_ts,
+         arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (ts, trade_id)) AS close, coalesce(sum(size), 0)::BIGINT AS volume
+  FROM t GROUP BY ALL)
+SELECT ticker AS symbol, bar_ts, open, high, low, close, volume FROM b
+WHERE ticker IN (SELECT symbol FROM listings)
+  AND bar_ts >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND bar_ts < TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+# First arrival of every trade: earliest received_at, then least price and size, nulls last.
+FIRST_TRADE_ARRIVALS_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_id
+           ORDER BY received_at ASC, price ASC NULLS LAST, size ASC NULLS LAST) AS rn
+  FROM ticks)
+SELECT trade_id, ticker, ts, price, size, venue, conditions, received_at FROM v WHERE rn = 1
+"""
+
+# Records, null values and value bytes per topic and broker hour.
+TOPIC_HOURLY_COUNTS_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
+FROM topic_messages GROUP BY ALL
+"""
+
 
 def table_topics(tables_dir: str) -> Transport:
     """The recorded topic table used as a topic source."""
