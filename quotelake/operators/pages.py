@@ -56,10 +56,17 @@ def html_table_extract(pages: DataFrame) -> DataFrame:
     """
     rows = table_data_rows(pages)
     n = F.least(F.size("header"), F.size("cells"))
+    # One entry per header position the row reaches; a repeated header text
+    # keeps its first column, so the map never holds a key twice.
+    entries = F.transform(F.slice("header", 1, n), lambda k, i: F.struct(
+        k.alias("key"), F.element_at("cells", i + 1).alias("value"),
+        (F.array_position("header", k) == i + 1).alias("first")))
+    kept = F.transform(F.filter(entries, lambda e: e["first"]),
+                       lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
     return rows.select(
         "page_id",
         (F.col("pos") + 1).cast("int").alias("row_no"),
-        F.map_from_arrays(F.slice("header", 1, n), F.slice("cells", 1, n)).alias("cells"),
+        F.map_from_entries(kept).alias("cells"),
     )
 
 

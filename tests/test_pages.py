@@ -21,6 +21,7 @@ EDGE_PAGES = [
     (4, 503, None),
     (5, 200, "<table><tr><th>Name</th></tr><tr><td>x</td></tr></table>"),
     (6, 200, "<table><tr><th>Security</th><th>Symbol</th></tr><tr><td>short</td></tr><tr><td>A</td><td>B</td></tr></table>"),
+    (7, 200, "<table><tr><th>Symbol</th><th>Note</th><th>Note</th></tr><tr><td>Q</td><td>n1</td><td>n2</td></tr></table>"),
 ]
 
 
@@ -31,7 +32,7 @@ def edge_frame(spark):
 def test_edge_page_symbols(spark):
     got = sorted(page_symbols(edge_frame(spark)).collect())
     assert [tuple(r) for r in got] == [(1, 0, "AB.C[1]"), (1, 1, "lower case"), (1, 2, "ZZ"),
-                                       (6, 0, None), (6, 1, "B")]
+                                       (6, 0, None), (6, 1, "B"), (7, 0, "Q")]
 
 
 def test_edge_table_rows(spark):
@@ -39,6 +40,8 @@ def test_edge_table_rows(spark):
     assert rows[1] == {"Symbol": "AB.C[1]", "Security": "Smith & Sons—Ltd"}
     assert rows[2] == {"Symbol": "lower case"}
     assert rows[3] == {"Symbol": "ZZ", "Security": "Z's"}
+    repeated = html_table_extract(edge_frame(spark)).where("page_id = 7").first()["cells"]
+    assert repeated == {"Symbol": "Q", "Note": "n1"}
 
 
 def test_edge_report(spark):
