@@ -68,9 +68,9 @@ class LakeStream:
     continue_on_error: bool = False
     max_per_trigger: int | None = None
 
-    def sink(self, run: str) -> LakeSink:
+    def sink(self, run: str, keep_statuses: bool = True) -> LakeSink:
         return LakeSink(self.lake_root, tuple(self.formats), self.layout, dict(self.format_options or {}),
-                        self.continue_on_error, run)
+                        self.continue_on_error, run, keep_statuses)
 
     def stream(self) -> DataFrame:
         records = stream_topics(self.spark, self.transport, self.topics, self.max_per_trigger)
@@ -84,7 +84,7 @@ class LakeStream:
 
     def start(self, run: str = "run", trigger_interval: str | None = None) -> StreamingQuery:
         """Land continuously; returns the running query."""
-        return run_stream(self.stream(), self.sink(run), self.checkpoint, drain=False,
+        return run_stream(self.stream(), self.sink(run, keep_statuses=False), self.checkpoint, drain=False,
                           trigger_interval=trigger_interval)
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,9 @@ class LakeSink:
     """``foreachBatch`` callable landing each micro-batch in every format.
 
     ``format_options`` maps a format to writer options (for example XML needs
-    ``rowTag``); any format Spark can write is accepted.
+    ``rowTag``); any format Spark can write is accepted.  ``statuses`` keeps
+    this run's write attempts in memory (off for continuous streams, whose
+    attempts are only in the status table).
     """
 
     root: str
@@ -65,6 +68,7 @@ class LakeSink:
     format_options: dict = field(default_factory=dict)
     continue_on_error: bool = False
     run: str = "run"
+    keep_statuses: bool = True
     statuses: list = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +99,8 @@ class LakeSink:
                 rows.append((self.run, batch_id, fmt, path, 0, False, f"{type(exc).__name__}: {str(exc)[:500]}"))
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         status = [r + (now,) for r in rows]
-        self.statuses.extend(status)
+        if self.keep_statuses:
+            self.statuses.extend(status)
         spark.createDataFrame(status, STATUS_SCHEMA).write.mode("append").parquet(f"{self.root}/_status")
         if failed and not self.continue_on_error:
             raise LakeWriteError(f"batch {batch_id}: failed formats {failed}")
@@ -110,10 +115,16 @@ def read_lake(spark: SparkSession, root: str, fmt: str, schema: T.StructType = B
     """Every landed row of one format, from either layout, files at any depth.
 
     Folder names add no columns; the schema is given, so a plain-layout
-    root never reads as empty.
+    root never reads as empty.  A lake nothing has landed in yet reads as
+    an empty table.
     """
-    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-            .format(fmt).load(f"{root}/{fmt}"))
+    try:
+        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .format(fmt).load(f"{root}/{fmt}"))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_lake_formats(spark: SparkSession, root: str, formats=DEFAULT_FORMATS,
