@@ -201,3 +201,15 @@ def test_live_bars_correction_moves_a_trade(spark, tmp_path):
     got = {(r["bar_ts"].isoformat(), r["open"], r["close"], r["volume"], r["trades"]) for r in job2.result().collect()}
     assert got == {("2024-03-04T14:00:00", 10.0, 10.0, 5, 1), ("2024-03-05T15:00:00", 11.0, 11.0, 3, 1)}
     assert rows(job2.result()) == rows(tick_bars(a.unionByName(b), "60m"))
+
+
+def test_streams_over_empty_tables(spark, sf0001, tmp_path):
+    """Empty inputs give empty results with the usual columns, not errors."""
+    empty = str(tmp_path / "tables")
+    for t in ("ticks", "topic_messages"):
+        read_table(spark, sf0001, t).limit(0).write.parquet(f"{empty}/{t}.parquet")
+    for fn, first in ((streams.live_hourly_bars, "ticker"), (streams.first_trade_arrivals, "trade_id"),
+                      (streams.typed_landing, "topic"), (streams.latest_bars_upsert, "symbol"),
+                      (streams.topic_hourly_monitor, "topic"), (streams.bar_lake, "format")):
+        df = fn(spark, empty)
+        assert df.count() == 0 and df.columns[0] == first
