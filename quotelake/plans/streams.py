@@ -47,11 +47,14 @@ WHERE ticker IN (SELECT symbol FROM listings)
   AND bar_ts >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND bar_ts < TIMESTAMPTZ '2024-04-01 00:00:00+00'
 """
 
-# First arrival of every trade: earliest received_at, then least price and size, nulls last.
+# First arrival of every trade: earliest received_at, then least price and size, nulls last
+# (rows still tied are told apart by their other columns).
 FIRST_TRADE_ARRIVALS_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id
-           ORDER BY received_at ASC, price ASC NULLS LAST, size ASC NULLS LAST) AS rn
+           ORDER BY received_at ASC, price ASC NULLS LAST, size ASC NULLS LAST,
+                    ticker ASC NULLS FIRST, ts ASC NULLS FIRST, venue ASC NULLS FIRST,
+                    conditions ASC NULLS FIRST) AS rn
   FROM ticks)
 SELECT trade_id, ticker, ts, price, size, venue, conditions, received_at FROM v WHERE rn = 1
 """

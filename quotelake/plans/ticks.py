@@ -27,11 +27,13 @@ FROM t GROUP BY ALL
 MINUTE_BARS_SQL = HOURLY_BARS_SQL.replace("INTERVAL 60 MINUTE", "INTERVAL 1 MINUTE")
 DAILY_BARS_SQL = HOURLY_BARS_SQL.replace("INTERVAL 60 MINUTE", "INTERVAL 1 DAY")
 
-# One row per trade: its latest received version and the number of versions.
+# One row per trade: its latest received version and the number of versions
+# (rows tied on the version order are told apart by their other columns).
 TICK_DEDUP_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id
-           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST) AS rn,
+           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST,
+                    ticker DESC NULLS LAST, ts DESC NULLS LAST, venue DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY trade_id) AS versions
   FROM ticks)
 SELECT trade_id, ticker, ts, price, size, venue, received_at, versions::BIGINT AS versions
