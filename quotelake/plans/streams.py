@@ -15,7 +15,7 @@ from quotelake.functions.timefmt import in_lookback, width_micros
 from quotelake.operators.bars import latest_trades, ohlcv_bars
 from quotelake.operators.messages import BAR_TOPICS, TICK_TOPICS
 from quotelake.operators.publish import batch_counts, snapshot_messages
-from quotelake.operators.universe import chunks_of_runs, supported_runs
+from quotelake.operators.universe import SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
 from quotelake.operators.pages import page_symbols
 from quotelake.schemas import TICK_MESSAGE_SCHEMA
 from quotelake.session import job_folder, use_utc
@@ -172,7 +172,16 @@ def published_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_runs(spark: SparkSession, runs: DataFrame, page_syms: DataFrame, vendor: DataFrame,
                  transport: Transport, outbox: str) -> DataFrame:
-    """Publish the snapshot of ``runs`` through ``transport``; writes the outbox and per-chunk counts."""
+    """Publish the snapshot of ``runs`` through ``transport``.
+
+    Writes the outbox (``messages``), the per-chunk fetched and sent counts
+    (``batch_counts``) and each run's acceptance (``runs``: runs with an
+    unsupported provider are rejected and publish nothing).
+    """
+    supported = F.col("api_name").isin(*SUPPORTED_PROVIDERS)
+    (runs.select("run_id", "api_name", F.when(supported, "accepted").otherwise("rejected").alias("status"),
+                 F.when(~supported, F.concat(F.lit("unsupported provider "), F.col("api_name"))).alias("reason"))
+     .write.mode("overwrite").parquet(f"{outbox}/runs"))
     messages = snapshot_messages(runs, page_syms, vendor)
     messages.write.mode("overwrite").parquet(f"{outbox}/messages")
     written = spark.read.parquet(f"{outbox}/messages")
