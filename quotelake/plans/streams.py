@@ -38,7 +38,7 @@ WITH v AS (
   FROM ticks),
 t AS (SELECT * FROM v WHERE rn = 1 AND price IS NOT NULL),
 b AS (
-  SELECT ticker, time_bucket(INTERVAL 60 MINUTE, ts) AS bar_ts,
+  SELECT ticker, timezone('UTC', time_bucket(INTERVAL 60 MINUTE, timezone('UTC', ts))) AS bar_ts,
          arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
          arg_max(price, (ts, trade_id)) AS close, coalesce(sum(size), 0)::BIGINT AS volume
   FROM t GROUP BY ALL)
@@ -61,7 +61,7 @@ SELECT trade_id, ticker, ts, price, size, venue, conditions, received_at FROM v
 
 # Records, null values and value bytes per topic and broker hour.
 TOPIC_HOURLY_COUNTS_SQL = """
-SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, count(*)::BIGINT AS records,
+SELECT topic, timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp"))) AS hour, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
        coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
 FROM topic_messages GROUP BY ALL

@@ -17,7 +17,7 @@ WITH v AS (
            ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST) AS rn
   FROM ticks),
 t AS (SELECT * FROM v WHERE rn = 1 AND price IS NOT NULL)
-SELECT ticker, time_bucket(INTERVAL 60 MINUTE, ts) AS bar_ts,
+SELECT ticker, timezone('UTC', time_bucket(INTERVAL 60 MINUTE, timezone('UTC', ts))) AS bar_ts,
        arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (ts, trade_id)) AS close,
        coalesce(sum(size), 0)::BIGINT AS volume, count(*)::BIGINT AS trades

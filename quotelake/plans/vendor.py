@@ -26,9 +26,9 @@ PERIOD_FILTER_SQL = """
 SELECT v.fetch_id, v.run_id, v.chunk_id, v.symbol, v.bar_ts, v.open, v.high, v.low, v.close, v.adj_close, v.volume
 FROM vendor_responses v JOIN publish_runs r USING (run_id)
 WHERE v.bar_ts < r.started_at
-  AND v.bar_ts >= CASE r.period WHEN '1d' THEN r.started_at - INTERVAL 24 HOUR
-                                WHEN '5d' THEN r.started_at - INTERVAL 120 HOUR
-                                WHEN '1mo' THEN r.started_at - INTERVAL 1 MONTH END
+  AND timezone('UTC', v.bar_ts) >= CASE r.period WHEN '1d' THEN timezone('UTC', r.started_at) - INTERVAL 24 HOUR
+                                                 WHEN '5d' THEN timezone('UTC', r.started_at) - INTERVAL 120 HOUR
+                                                 WHEN '1mo' THEN timezone('UTC', r.started_at) - INTERVAL 1 MONTH END
 """
 
 # Bars whose prices contradict each other, repeats collapsed.
