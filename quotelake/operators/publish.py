@@ -22,9 +22,14 @@ from quotelake.schemas import MEASURES
 RUN_CARRY = ["started_at", "period", "topic"]
 
 
-def snapshot_bars(runs: DataFrame, page_symbols: DataFrame, vendor: DataFrame) -> DataFrame:
-    """The bars each supported run publishes: one row per (run_id, symbol, bar_ts)."""
-    chunks = chunks_of_runs(supported_runs(runs), page_symbols)
+def snapshot_bars(runs: DataFrame, page_symbols: DataFrame, vendor: DataFrame,
+                  chunks: DataFrame | None = None) -> DataFrame:
+    """The bars each supported run publishes: one row per (run_id, symbol, bar_ts).
+
+    ``chunks`` may pass the runs' request chunks when the caller already has
+    them; only those of supported runs are used.
+    """
+    chunks = supported_runs(chunks if chunks is not None else chunks_of_runs(runs, page_symbols))
     rows = requested_rows(vendor.select("fetch_id", "run_id", "chunk_id", "shape", "symbol", "bar_ts", *MEASURES),
                           chunks, carry=RUN_CARRY)
     latest = latest_fetch(rows, keys=("run_id", "symbol"))
@@ -42,9 +47,10 @@ def encode_snapshot(bars: DataFrame) -> DataFrame:
     return bars.withColumn("value", value)
 
 
-def snapshot_messages(runs: DataFrame, page_symbols: DataFrame, vendor: DataFrame) -> DataFrame:
+def snapshot_messages(runs: DataFrame, page_symbols: DataFrame, vendor: DataFrame,
+                      chunks: DataFrame | None = None) -> DataFrame:
     """``run_id, topic, symbol, bar_ts, value`` plus the chunk, clock and sent close of each message."""
-    return encode_snapshot(snapshot_bars(runs, page_symbols, vendor))
+    return encode_snapshot(snapshot_bars(runs, page_symbols, vendor, chunks))
 
 
 def batch_counts(chunks: DataFrame, vendor: DataFrame, messages: DataFrame) -> DataFrame:

@@ -182,11 +182,13 @@ def publish_runs(spark: SparkSession, runs: DataFrame, page_syms: DataFrame, ven
     (runs.select("run_id", "api_name", F.when(supported, "accepted").otherwise("rejected").alias("status"),
                  F.when(~supported, F.concat(F.lit("unsupported provider "), F.col("api_name"))).alias("reason"))
      .write.mode("overwrite").parquet(f"{outbox}/runs"))
-    messages = snapshot_messages(runs, page_syms, vendor)
+    chunks_of_all = chunks_of_runs(supported_runs(runs), page_syms)
+    chunks_of_all.write.mode("overwrite").parquet(f"{outbox}/chunks")
+    chunks = spark.read.parquet(f"{outbox}/chunks")
+    messages = snapshot_messages(runs, page_syms, vendor, chunks)
     messages.write.mode("overwrite").parquet(f"{outbox}/messages")
     written = spark.read.parquet(f"{outbox}/messages")
     publish(written.select("topic", "value"), transport)
-    chunks = chunks_of_runs(supported_runs(runs), page_syms)
     batch_counts(chunks, vendor, written).write.mode("overwrite").parquet(f"{outbox}/batch_counts")
     return written.select("run_id", "topic", "symbol", "bar_ts", "value")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import audit, pages, universe
-from quotelake.session import use_utc
+from quotelake.session import use_utc, write_once
 from quotelake.sources.tables import read_table
 
 # Schedule slots that ran more than once.
@@ -21,14 +21,18 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def page_symbol_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.page_symbols(_read(spark, tables_dir, "index_pages"))
+    """Symbols of every constituents page, extracted once per job (written, then read)."""
+    return write_once(spark, pages.page_symbols(_read(spark, tables_dir, "index_pages")), "page-symbols")
 
 
-def run_chunks(spark: SparkSession, tables_dir: str, supported_only: bool = False) -> DataFrame:
+def run_chunks(spark: SparkSession, tables_dir: str, supported_only: bool = False,
+               page_syms: DataFrame | None = None) -> DataFrame:
+    """Request chunks of every run (or of supported runs), built once per job (written, then read)."""
     runs = _read(spark, tables_dir, "publish_runs")
-    if supported_only:
-        runs = universe.supported_runs(runs)
-    return universe.chunks_of_runs(runs, page_symbol_table(spark, tables_dir))
+    if page_syms is None:
+        page_syms = page_symbol_table(spark, tables_dir)
+    chunks = write_once(spark, universe.chunks_of_runs(runs, page_syms), "run-chunks")
+    return universe.supported_runs(chunks) if supported_only else chunks
 
 
 def table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

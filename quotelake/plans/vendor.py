@@ -160,15 +160,17 @@ def missing_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.missing_symbol_frequency(chunks, missing)
 
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _snapshot(spark: SparkSession, tables_dir: str, chunks: DataFrame | None = None) -> DataFrame:
     runs = _read(spark, tables_dir, "publish_runs")
-    return publish.snapshot_messages(runs, page_symbol_table(spark, tables_dir), _vendor(spark, tables_dir))
+    if chunks is None:
+        chunks = run_chunks(spark, tables_dir, supported_only=True)
+    return publish.snapshot_messages(runs, None, _vendor(spark, tables_dir), chunks)
 
 
 def chunk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and chunk: rows the provider returned and messages sent, zeros included."""
     chunks = run_chunks(spark, tables_dir, supported_only=True)
-    return publish.batch_counts(chunks, _vendor(spark, tables_dir), _snapshot(spark, tables_dir))
+    return publish.batch_counts(chunks, _vendor(spark, tables_dir), _snapshot(spark, tables_dir, chunks))
 
 
 def overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,8 +181,9 @@ def overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of every publish run: outcome, requested and missing symbols, messages."""
     runs = _read(spark, tables_dir, "publish_runs")
-    distinct = distinct_symbols(universe_entries(runs, page_symbol_table(spark, tables_dir)))
-    chunks = run_chunks(spark, tables_dir, supported_only=True)
+    page_syms = page_symbol_table(spark, tables_dir)
+    distinct = distinct_symbols(universe_entries(runs, page_syms))
+    chunks = run_chunks(spark, tables_dir, supported_only=True, page_syms=page_syms)
     missing = audit.missing_symbols(chunks, _vendor(spark, tables_dir))
-    return audit.run_outcomes(runs, distinct, missing, _snapshot(spark, tables_dir))
+    return audit.run_outcomes(runs, distinct, missing, _snapshot(spark, tables_dir, chunks))
 

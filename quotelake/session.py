@@ -72,3 +72,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quotelake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(spark: SparkSession, df, name: str):
+    """Write a small derived table into a new job folder and read it back.
+
+    Jobs that use one derived table (such as the run universes) in several
+    branches read it from here instead of recomputing it per branch; the
+    write also cuts the lineage, so a lost executor does not recompute it.
+    """
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
