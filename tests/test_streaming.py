@@ -213,3 +213,27 @@ def test_streams_over_empty_tables(spark, sf0001, tmp_path):
                       (streams.topic_hourly_monitor, "topic"), (streams.bar_lake, "format")):
         df = fn(spark, empty)
         assert df.count() == 0 and df.columns[0] == first
+
+
+def test_kafka_options():
+    from quotelake.sources.topics import kafka_sink_options, kafka_source_options
+    t = Transport.kafka("b1:9092,b2:9092", **{"kafka.security.protocol": "SSL"})
+    src = kafka_source_options(t, ["bars-live", "bars-scheduled"])
+    assert src["kafka.bootstrap.servers"] == "b1:9092,b2:9092"
+    assert src["subscribe"] == "bars-live,bars-scheduled" and src["startingOffsets"] == "earliest"
+    assert src["kafka.security.protocol"] == "SSL"
+    assert kafka_sink_options(t) == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "kafka.security.protocol": "SSL"}
+
+
+def test_sink_writes_any_format(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    lake = str(tmp_path / "lake")
+    write_records(spark, [GOOD, b"nope", GOOD], topic)
+    formats = ("json", "parquet", "orc", "csv")
+    bar_lake_stream(spark, Transport.files(topic), lake, str(tmp_path / "ckpt"), formats=formats,
+                    format_options={"csv": {"header": "true"}}).drain()
+    parquet = rows(read_lake(spark, lake, "parquet"))
+    assert rows(read_lake(spark, lake, "orc")) == parquet
+    assert rows(read_lake(spark, lake, "json")) == parquet
+    csv = spark.read.schema(BAR_MESSAGE_SCHEMA).option("header", "true").option("recursiveFileLookup", "true").csv(f"{lake}/csv")
+    assert csv.count() == 3
