@@ -7,6 +7,7 @@ input is drained and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +16,17 @@ from quotelake.functions.timefmt import in_lookback, width_micros
 from quotelake.operators.bars import latest_trades, ohlcv_bars
 from quotelake.operators.messages import BAR_TOPICS, TICK_TOPICS
 from quotelake.operators.publish import batch_counts, snapshot_messages
-from quotelake.operators.universe import SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
 from quotelake.operators.pages import page_symbols
+from quotelake.operators.universe import SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
 from quotelake.schemas import TICK_MESSAGE_SCHEMA
 from quotelake.session import job_folder, use_utc
 from quotelake.sources.tables import read_table, table_path
-from quotelake.sources.topics import Transport, publish
+from quotelake.sources.topics import Transport, publish, stream_topics
 from quotelake.streaming.jobs import LakeStream, bar_lake_stream, tick_lake_stream
 from quotelake.streaming.lake import read_lake, read_lake_formats, read_status
 from quotelake.streaming.stateful import (
     FirstArrivals, LatestBarsTable, LiveBars, TypedLanding, UpdateLog, drain_aggregation, drain_into,
     stream_parquet_table, tick_bars_stream, topic_counts_stream)
-from quotelake.sources.topics import stream_topics
 
 LANDED_TOPIC = "bars-landed"
 
@@ -101,7 +101,7 @@ def rows_added(spark: SparkSession, root: str, runs: list[str], formats=("json",
         status = read_status(spark, root).where("ok")
         latest = status.groupBy("run", "batch_id", "format").agg(F.max("rows").alias("rows"))
         added = latest.groupBy("run", "format").agg(F.sum("rows").alias("rows"))
-    except Exception:
+    except AnalysisException:
         added = spark.createDataFrame([], "run string, format string, rows bigint")
     return (grid.join(added.withColumnRenamed("run", "label"), ["label", "format"], "left")
             .select("format", "run", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
