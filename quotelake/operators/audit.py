@@ -22,10 +22,13 @@ def missing_symbols(chunks: DataFrame, vendor: DataFrame) -> DataFrame:
 
 
 def missing_symbol_frequency(chunks: DataFrame, missing: DataFrame) -> DataFrame:
-    """Per symbol missing at least once: runs requesting it, runs missing it, last miss."""
-    requested = chunks.groupBy("symbol").agg(F.count_distinct("run_id").alias("requested"))
+    """Per symbol missing at least once: runs requesting it, runs missing it, last miss.
+
+    Chunk rows are unique per (run, symbol), so counting rows counts runs.
+    """
+    requested = chunks.groupBy("symbol").agg(F.count(F.lit(1)).alias("requested"))
     missed = (missing.groupBy("symbol")
-              .agg(F.count_distinct("run_id").alias("missing"), F.max("started_at").alias("last_missing")))
+              .agg(F.count(F.lit(1)).alias("missing"), F.max("started_at").alias("last_missing")))
     return missed.join(requested, "symbol").select("symbol", "requested", "missing", "last_missing")
 
 

@@ -64,8 +64,11 @@ def batch_counts(chunks: DataFrame, vendor: DataFrame, messages: DataFrame) -> D
 
 
 def publish_overlap(messages: DataFrame) -> DataFrame:
-    """How many runs published each bar, when first and last, and how many distinct closes were sent."""
+    """How many runs published each bar, when first and last, and how many distinct closes were sent.
+
+    A run publishes a bar at most once, so counting rows counts runs.
+    """
     return (messages.groupBy("symbol", "bar_ts")
-            .agg(F.count_distinct("run_id").alias("runs"),
+            .agg(F.count(F.lit(1)).alias("runs"),
                  F.min("started_at").alias("first_run_at"), F.max("started_at").alias("last_run_at"),
                  F.count_distinct(F.when(~F.isnan("close"), F.col("close"))).alias("closes")))
