@@ -144,3 +144,24 @@ def test_buckets_and_stamps(spark):
     assert str(got[1]["e"]) == "1709560799.999999"
     assert got[0]["i"] == "2024-03-04T13:00:00+00:00"
     assert BAR_FIELDS[-2:] == ["timestamp", "datetime"]
+
+
+@pytest.mark.parametrize("period,start", [
+    ("6h", "2024-03-15 04:00:00"),
+    ("2wk", "2024-03-01 10:00:00"),
+    ("1y", "2023-03-15 10:00:00"),
+    ("ytd", "2024-01-01 00:00:00"),
+])
+def test_other_lookbacks(spark, period, start):
+    from quotelake.functions.timefmt import lookback_start
+    df = spark.createDataFrame([("2024-03-15 10:00:00",)], "a string").select(F.to_timestamp("a").alias("a"))
+    got = df.select(lookback_start(F.col("a"), F.lit(period)).alias("s")).first()["s"]
+    assert got == dt.datetime.fromisoformat(start)
+
+
+def test_max_and_unknown_periods(spark):
+    df = spark.createDataFrame([("2024-03-15 10:00:00", "2000-01-01 00:00:00")], "a string, b string").select(
+        F.to_timestamp("a").alias("a"), F.to_timestamp("b").alias("b"))
+    r = df.select(in_lookback(F.col("b"), F.col("a"), F.lit("max")).alias("m"),
+                  in_lookback(F.col("b"), F.col("a"), F.lit("soon")).alias("u")).first()
+    assert r["m"] is True and not r["u"]
