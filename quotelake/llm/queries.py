@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.simhash import near_duplicates
@@ -31,3 +32,11 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document gives to a mix of 150% of the corpus, its sources weighing 3, 1, 2 in turn."""
     return mix_sources(spark, read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in 13-word passages of the benchmark, and whether they are at least 5% of it."""
+    found = benchmark_overlap(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(names).alias("items_sha256"),
+                        contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))

@@ -141,3 +141,8 @@ def cover(n: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     np.add.at(depth, starts, 1)
     np.add.at(depth, starts + lengths, -1)
     return np.cumsum(depth[:-1]) > 0
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(np.sum(lengths)))
