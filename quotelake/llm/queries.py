@@ -9,6 +9,7 @@ from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.simhash import near_duplicates
+from quotelake.llm.substring_dedup import remove_copied_passages
 from quotelake.sources.tables import read_table
 
 
@@ -40,3 +41,9 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(names).alias("items_sha256"),
                         contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document before and after removing 13-word passages of earlier documents, with a digest of the rest."""
+    kept = remove_copied_passages(spark, read_table(spark, tables_dir, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))

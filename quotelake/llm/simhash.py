@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import component_roots
-from quotelake.llm.text import LOWER, Words, mix, pieces
+from quotelake.llm.text import LOWER, Words, join_words, mix, pieces, ranges
 from quotelake.session import write_once
 
 MOST_BITS = 4
@@ -93,24 +93,14 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(column: pa.Array, shingle: int) -> np.ndarray:
     """SimHash of each text: a bit is set where more than half of the shingles' XXH64 hashes have it set."""
     words = Words.of(column, fold=LOWER)
-    # The words with one space between them: a word moves back by the separators dropped before it.
-    lengths = words.ends - words.starts
-    new_starts = np.cumsum(lengths + 1) - lengths - 1
-    joined = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)
-    depth = np.zeros(len(words.data) + 1, np.int8)
-    depth[words.starts] = 1
-    depth[words.ends] -= 1
-    inside = np.zeros(len(joined) + 1, np.int8)
-    inside[new_starts] = 1
-    inside[new_starts + lengths] -= 1
-    joined[np.cumsum(inside[:-1], dtype=np.int8).view(bool)] = words.data[np.cumsum(depth[:-1], dtype=np.int8).view(bool)]
+    joined, _, starts, ends = join_words(words)
     text = joined.tobytes()
     counts = words.counts()
     shingles = np.where(counts > 0, np.maximum(counts - shingle + 1, 1), 0)
-    first = np.repeat(words.first[:-1] - np.cumsum(shingles) + shingles, shingles) + np.arange(shingles.sum())
+    first = ranges(words.first[:-1], shingles)
     last = first + np.repeat(np.minimum(counts, shingle), shingles) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(text[a:b], 42) for a, b in zip(new_starts[first].tolist(), (new_starts + lengths)[last].tolist())),
+    hashes = np.fromiter((digest(text[a:b], 42) for a, b in zip(starts[first].tolist(), ends[last].tolist())),
                          np.uint64, len(first))
     out = np.zeros(len(counts), np.uint64)
     if not len(hashes):

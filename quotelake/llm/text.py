@@ -146,3 +146,34 @@ def cover(n: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the ranges, one range after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(np.sum(lengths)))
+
+
+def join_words(words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The kept words of each document with one space between them.
+
+    Returns the bytes, the offset of each document in them, and where each kept
+    word starts and ends.
+    """
+    keep = np.ones(len(words.starts), dtype=bool) if keep is None else keep
+    starts, ends = words.starts[keep], words.ends[keep]
+    first = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    lengths = ends - starts
+    steps = lengths + 1
+    steps[first[1:][np.diff(first) > 0] - 1] -= 1
+    offsets = np.concatenate([[0], np.cumsum(steps)])
+    out = np.full(int(offsets[-1]), 32, np.uint8)
+    out[_inside(len(out), offsets[:-1], offsets[:-1] + lengths)] = words.data[_inside(len(words.data), starts, ends)]
+    return out, offsets[first], offsets[:-1], offsets[:-1] + lengths
+
+
+def _inside(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """True for the positions in ranges that don't overlap."""
+    step = np.zeros(n + 1, np.int8)
+    step[starts] = 1
+    step[ends] -= 1
+    return np.cumsum(step[:-1], dtype=np.int8).view(bool)
+
+
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A text column from UTF-8 bytes and the offsets of its rows."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))).cast(pa.string())
