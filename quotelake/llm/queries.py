@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.columns import crc_remainder
 from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.simhash import near_duplicates
 from quotelake.llm.substring_dedup import remove_copied_passages
+from quotelake.llm.toxicity import fit_toxicity, score_toxicity
 from quotelake.sources.tables import read_table
 
 
@@ -47,3 +49,12 @@ def copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document before and after removing 13-word passages of earlier documents, with a digest of the rest."""
     kept = remove_copied_passages(spark, read_table(spark, tables_dir, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; the model learns from the labels outside a fifth that is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = crc_remainder(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = score_toxicity(spark, docs, fit_toxicity(spark, docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
