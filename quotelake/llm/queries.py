@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.columns import crc_remainder
 from quotelake.llm.decontaminate import benchmark_overlap, contaminated
+from quotelake.llm.language import fit_languages, language_column
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.simhash import near_duplicates
@@ -58,3 +59,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
     scored = score_toxicity(spark, docs, fit_toxicity(spark, docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; the model learns from the labels outside a third that is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = crc_remainder(F.col("doc_id"), 3) == 1
+    model = fit_languages(spark, docs.where(~held_out))
+    found = docs.select("doc_id", language_column(spark, model).alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
