@@ -10,9 +10,11 @@ from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.language import fit_languages, language_column
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
+from quotelake.llm.quality_rules import first_rule, fit_quality_rules, text_statistics
 from quotelake.llm.simhash import near_duplicates
 from quotelake.llm.substring_dedup import remove_copied_passages
 from quotelake.llm.toxicity import fit_toxicity, score_toxicity
+from quotelake.session import write_once
 from quotelake.sources.tables import read_table
 
 
@@ -68,3 +70,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(spark, docs.where(~held_out))
     found = docs.select("doc_id", language_column(spark, model).alias("found"))
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept: not too short or repetitive, and dropped by no learned rule."""
+    counts = write_once(spark, text_statistics(read_table(spark, tables_dir, "documents")), "text-statistics")
+    rules = fit_quality_rules(counts, read_table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (counts.withColumn("base_failed", failed).withColumn("rule", first_rule(rules))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule"))
