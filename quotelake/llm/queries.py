@@ -11,6 +11,7 @@ from quotelake.llm.language import fit_languages, language_column
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.quality_rules import first_rule, fit_quality_rules, text_statistics
+from quotelake.llm.secret_scan import PATTERNS, scan_secrets
 from quotelake.llm.simhash import near_duplicates
 from quotelake.llm.substring_dedup import remove_copied_passages
 from quotelake.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +81,19 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (counts.withColumn("base_failed", failed).withColumn("rule", first_rule(rules))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document by kind, with a digest of the certain ones and all spans as ``kind:start:end``."""
+    found = scan_secrets(spark, read_table(spark, tables_dir, "documents"))
+    names, extra = F.array(*map(F.lit, PATTERNS)), len(PATTERNS) - 1
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == number)).cast("long")
+
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(PATTERNS) if k < extra),
+                        _sha256(listed(F.filter("spans", lambda s: s.kind < extra))).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"))
