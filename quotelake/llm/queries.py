@@ -9,6 +9,7 @@ from quotelake.llm.columns import crc_remainder
 from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.language import fit_languages, language_column
 from quotelake.llm.line_dedup import drop_repeated_lines
+from quotelake.llm.lm_scoring import score_documents
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.quality_rules import first_rule, fit_quality_rules, text_statistics
 from quotelake.llm.secret_scan import PATTERNS, scan_secrets
@@ -97,3 +98,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(PATTERNS) if k < extra),
                         _sha256(listed(F.filter("spans", lambda s: s.kind < extra))).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; the model learns from all documents outside a seventh that is held out."""
+    held_out = crc_remainder(F.col("doc_id"), 7) == 2
+    scored = score_documents(spark, read_table(spark, tables_dir, "documents"), training=~held_out)
+    return scored.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
