@@ -109,7 +109,7 @@ def fit_mixing(zeros: np.ndarray, ones: np.ndarray, text: np.ndarray, batch: int
 
     The counters hold that text too, so each byte is first taken out of the counters it is predicted from.
     """
-    prior = 0.4
+    prior = 0.1
     table = np.zeros(len(zeros), np.float16)
     used = np.flatnonzero(zeros + ones)
     table[used] = np.log((ones[used] + prior) / (zeros[used] + prior)) + 1e-3

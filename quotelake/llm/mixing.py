@@ -78,7 +78,7 @@ def balance(p: np.ndarray, size: np.ndarray, land: bool, rng: np.random.Generato
 
 def _flight(seed: int):
     def fly(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size", "row"], ignore_index=True)
+        rows = rows.sort_values(["order", "size", "row"], ignore_index=True)
         rng = np.random.default_rng([seed, int(rows.number[0]), int(rows.block[0])])
         rows["open"] = balance(rows.open.to_numpy(), rows["size"].to_numpy(), bool(rows.blocks[0] == 1), rng)
         return rows
@@ -112,8 +112,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[float],
     rows = (sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
             .withColumn("expected", expected).withColumn("whole", whole)
             .withColumn("open", F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0)))
-            .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), "blocks"))
-            .select("row", "doc_id", "number", "size", "whole", "open", "blocks", "block"))
+            .withColumn("blocks", blocks).withColumn("order", F.xxhash64("doc_id")).withColumn("block", F.pmod("order", "blocks"))
+            .select("row", "order", "number", "size", "whole", "open", "blocks", "block"))
     most_blocks = targets.agg(F.max(blocks)).first()[0] or 1
     decided: list[DataFrame] = []
     while True:
@@ -129,6 +129,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[float],
     drawn = decided[0]
     for more in decided[1:]:
         drawn = drawn.unionByName(more)
-    return (drawn.withColumn("copies", (F.col("whole") + F.col("open")).cast("long"))
-            .join(targets.select("number", "source", "source_size", "target"), "number")
+    copies = drawn.select("row", "number", (F.col("whole") + F.col("open")).cast("long").alias("copies"))
+    return (sized.join(copies, "row").join(targets.select("number", "source_size", "target"), "number")
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
