@@ -1,8 +1,8 @@
 """Message codecs: bar and tick JSON, typed views and the quarantine rules.
 
-Decoding follows the permissive reading of the landing stream: a message that
-is not UTF-8, not JSON or not an object decodes to a row of nulls, keys match
-exactly (case matters), unknown keys are ignored, numbers land as the text of
+A message counts only if its whole text is one JSON object; decoding and the
+quarantine share that rule. A message that is not UTF-8, not JSON or not an object
+decodes to a row of nulls. Keys match exactly (case matters), the last of repeated keys counts, unknown keys are ignored, numbers land as the text of
 the parsed double, a bare NaN lands as ``"NaN"`` with its quotes and nested
 values land as compact JSON text.
 """
@@ -33,15 +33,48 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE|VOID)"
 # A bare NaN token in value position; replaced by null before strict parsing.
 _BARE_NAN = r"(:\s*)NaN(?=\s*[,}\]])"
 
+_IDENTITY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("datetime", T.StringType())])
+_MEASURES = T.StructType([T.StructField(key, T.VariantType()) for key in BAR_MEASURE_KEYS])
+
+# A text between braces, and a JSON string with its quotes.
+_BRACES = r"(?s)\A\s*\{.*\}\s*\z"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 
 def message_text(value: Column) -> Column:
     """The message bytes as text, or null when they are not valid UTF-8."""
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a let binding).
+
+    Spark inlines a column expression everywhere it is referenced; wrapping
+    it in a one-element array and a lambda computes it once per row however
+    often ``body`` uses it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _has_infinity(text: Column) -> Column:
+    """True if a number of the message is infinite, which JSON does not allow."""
+    outside_strings = F.regexp_replace(text, _JSON_STRING, '""')
+    return F.when(text.contains("INF") | text.contains("Infinity"), outside_strings.rlike("INF|Infinity")).otherwise(False)
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The text as a struct if all of it is one JSON object, else null.
+
+    The parser stops after the first value of a text. In brackets the text must be a
+    valid array up to its end, and that array must hold one element.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(_BRACES) & ~_has_infinity(text), bind(items, lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))))
+
+
 def decode(value: Column, schema: T.StructType = BAR_MESSAGE_SCHEMA) -> Column:
-    """Parse a message into a struct of string fields (permissive)."""
-    return F.from_json(message_text(value), schema)
+    """Parse a message into a struct of string fields, null for anything but one whole JSON object."""
+    return bind(message_text(value), lambda text: parse_object(text, schema))
 
 
 def decode_columns(df: DataFrame, schema: T.StructType = BAR_MESSAGE_SCHEMA,
@@ -103,16 +136,6 @@ def typed_tick_columns(prefix: str = "") -> list[Column]:
 
 # ---------------------------------------------------------------- quarantine
 
-def bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a let binding).
-
-    Spark inlines a column expression everywhere it is referenced; wrapping
-    it in a one-element array and a lambda computes it once per row however
-    often ``body`` uses it.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def quarantine_reason(value: Column) -> Column:
     """Why a bar message cannot be used, or null for a good message.
 
@@ -125,37 +148,24 @@ def quarantine_reason(value: Column) -> Column:
       ISO-8601; or a measure holding something other than a number, a bare
       NaN or null.
 
-    The message is parsed once, strictly (bare NaN read as null), into a
-    variant whose member types tell numbers from strings and objects.
+    Measures are parsed as variants, whose types tell numbers from strings and objects.
     """
     def parsed(text: Column) -> Column:
-        return F.struct(
-            text.alias("text"),
-            F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null")).alias("v"),
-            F.from_json(text, T.StructType([T.StructField("symbol", T.StringType()),
-                                            T.StructField("datetime", T.StringType())])).alias("f"))
+        plain = F.regexp_replace(text, _BARE_NAN, "$1null")
+        return F.struct(F.json_object_keys(plain).alias("keys"), parse_object(text, _IDENTITY).alias("bar"), parse_object(plain, _MEASURES).alias("measures"))
 
     def classify(m: Column) -> Column:
-        v = m["v"]
-
-        def member(key: str) -> Column:
-            return F.try_variant_get(v, f"$.{key}", "variant")
-
-        has_any_key = F.lit(False)
-        for key in BAR_FIELDS:
-            has_any_key = has_any_key | member(key).isNotNull()
         bad_measure = F.lit(False)
         for key in BAR_MEASURE_KEYS:
-            bad_measure = bad_measure | ~F.coalesce(F.schema_of_variant(member(key)), F.lit("VOID")).rlike(_NUMERIC_VARIANT)
-        symbol = m["f"]["symbol"]
-        bad_bar = (symbol.isNull() | (symbol == "")
-                   | parse_iso(m["f"]["datetime"], offsets=True).isNull() | bad_measure)
-        return (F.when(m["text"].isNull() | v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
-                .when(~has_any_key, F.lit("no_bar_fields"))
+            bad_measure = bad_measure | ~F.coalesce(F.schema_of_variant(m["measures"][key]), F.lit("VOID")).rlike(_NUMERIC_VARIANT)
+        symbol = m["bar"]["symbol"]
+        bad_bar = symbol.isNull() | (symbol == "") | parse_iso(m["bar"]["datetime"], offsets=True).isNull() | bad_measure
+        return (F.when(m["bar"].isNull(), F.lit("not_object"))
+                .when(~F.arrays_overlap(m["keys"], F.array(*map(F.lit, BAR_FIELDS))), F.lit("no_bar_fields"))
                 .when(bad_bar, F.lit("bad_bar")))
 
     return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("null_value"))
-            .otherwise(bind(parsed(message_text(value)), classify)))
+            .otherwise(bind(bind(message_text(value), parsed), classify)))
 
 
 # ---------------------------------------------------------------- encoding

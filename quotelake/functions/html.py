@@ -14,11 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# First table element of a page, its rows and its cells; tag names in any case.
-TABLE_PATTERN = r"(?is)<table\b[^>]*>(.*?)</table\s*>"
+# First table element of a page, its rows and its cells; tag names in any case. Closing tags may be
+# left out: a row ends at the next row and a cell at the next cell or row at the latest.
+COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|\z)"
+TABLE_PATTERN = r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|\z)"
 TABLE_OPEN_PATTERN = r"(?is)<table\b"
-ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
+ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|\z)"
+CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</?t[dhr]\b|\z)"
 CELL_KIND_PATTERN = r"(?is)<(t[dh])\b"
 TAG_PATTERN = r"<[^>]*>"
 SPACE_RUN_PATTERN = r"(?U)\s+"
@@ -43,7 +45,8 @@ decode_entities.__doc__ = "Decode HTML entities (named and numeric) in every str
 
 
 def first_table(html: Column) -> Column:
-    """Inner HTML of the first table element, or null when the page has none."""
+    """Inner HTML of the first table element outside comments, or null when the page has none."""
+    html = F.regexp_replace(html, COMMENT_PATTERN, "")
     return F.when(html.rlike(TABLE_OPEN_PATTERN), F.regexp_extract(html, TABLE_PATTERN, 1))
 
 

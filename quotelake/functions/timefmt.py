@@ -18,10 +18,10 @@ MICROS_PER_SECOND = 1_000_000
 # Bar widths by unit letter: minutes, hours, days.
 _WIDTH_UNITS = {"m": 60, "h": 3600, "d": 86400}
 
-# ISO-8601 date-time text, with an optional fraction and an optional offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 date-time text, with optional seconds, fraction and offset (with or without a colon).
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 # The same without numeric offsets: naive text (UTC) or a Z suffix.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z?$"
 # A plain decimal or exponent number.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -86,7 +86,8 @@ def lookback_start(as_of: Column, period: Column) -> Column:
     ``<n>d`` is n times 24 hours, ``<n>h`` hours, ``<n>wk`` weeks, ``<n>mo``
     calendar months (the same day and time, clamped to the month's last day)
     and ``<n>y`` calendar years.  ``ytd`` starts at the first instant of the
-    year and ``max`` has no start (null).  Any other text gives null.
+    year and ``max`` has no start (null).  Any other text fails the query, as it
+    would otherwise drop every bar without a word.
     """
     n = F.regexp_extract(period, r"^(\d+)(d|h|wk|mo|y)$", 1)
     unit = F.regexp_extract(period, r"^(\d+)(d|h|wk|mo|y)$", 2)
@@ -99,6 +100,7 @@ def lookback_start(as_of: Column, period: Column) -> Column:
         .when(unit == "mo", as_of - F.make_ym_interval(zero, count))
         .when(unit == "y", as_of - F.make_ym_interval(count, zero))
         .when(period == "ytd", F.date_trunc("year", as_of))
+        .when(period != "max", F.raise_error(F.concat(F.lit("unknown lookback period "), period)).cast("timestamp"))
     )
 
 

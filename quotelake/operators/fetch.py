@@ -11,7 +11,7 @@ registered are not fetched and are reported as failed.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from quotelake.operators.universe import RUN_COLUMNS, chunk_requests, chunks_of_runs
 from quotelake.operators.vendor import resolve_symbols
 from quotelake.schemas import MEASURES, PROVIDER_BAR_SCHEMA
+from quotelake.session import write_once
 
 FETCHED_COLUMNS = ["run_id", "chunk_id", "fetch_id", "symbol", "bar_ts", *MEASURES]
 
@@ -65,7 +66,7 @@ def _call_chunks(call: Callable[[dict], pd.DataFrame], retries: int, backoff: fl
                         error = None
                         break
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                         time.sleep(backoff * attempt)
                 if answer is None or len(answer) == 0:
                     row = {c: None for c in columns}
@@ -87,11 +88,12 @@ class RemoteProvider:
 
     ``request`` holds run_id, chunk_id, request (space-joined symbols),
     symbols, period, interval and started_at.  The answer is long form with
-    the columns of ``PROVIDER_BAR_SCHEMA`` (a missing ``symbol`` means the
-    chunk's only symbol).  Failed calls are retried ``retries`` times and
-    then reported in the result as a row with ``error`` set.  A NaN in the
-    answer arrives as null (pandas and Arrow do not keep the difference);
-    both mean a missing measure.
+    the columns of ``PROVIDER_BAR_SCHEMA``; a missing ``symbol`` means the
+    chunk's symbol if it asked for only one, and stays missing otherwise.
+    Failed calls are retried ``retries`` times and then reported as a row with
+    ``error`` set.  The answers are written once, so however often they are
+    used, each chunk is called no more.  A NaN in an answer arrives as null
+    (pandas and Arrow do not keep the difference); both mean a missing measure.
     """
 
     call: Callable[[dict], pd.DataFrame]
@@ -99,16 +101,48 @@ class RemoteProvider:
     parallelism: int | None = None
     retries: int = 2
     backoff: float = 0.5
-    options: dict = field(default_factory=dict)
 
     def fetch(self, requests: DataFrame, chunks: DataFrame) -> DataFrame:
-        n = self.parallelism or requests.sparkSession.sparkContext.defaultParallelism
-        calls = requests.repartition(n).mapInPandas(_call_chunks(self.call, self.retries, self.backoff),
-                                                  REMOTE_RESULT_SCHEMA)
-        heads = chunks.where(F.col("rank") == F.col("chunk_id") * F.col("batch_size")).select(
-            "run_id", "chunk_id", F.col("symbol").alias("_head"))
-        return (calls.join(heads, ["run_id", "chunk_id"], "left")
-                .withColumn("symbol", F.coalesce("symbol", "_head")).drop("_head"))
+        spark = requests.sparkSession
+        n = self.parallelism or spark.sparkContext.defaultParallelism
+        answers = write_once(spark, requests.repartition(n).mapInPandas(
+            _call_chunks(self.call, self.retries, self.backoff), REMOTE_RESULT_SCHEMA), "provider-answers")
+        only = requests.where(F.size("symbols") == 1).select("run_id", "chunk_id", F.col("symbols")[0].alias("_only"))
+        answered = F.col("error").isNull() & F.col("bar_ts").isNotNull()
+        return (answers.join(only, ["run_id", "chunk_id"], "left")
+                .withColumn("symbol", F.coalesce("symbol", F.when(answered, F.col("_only")))).drop("_only"))
+
+
+class CallLogProvider:
+    """Replays a log of provider calls: each chunk gets the answer of its first successful call.
+
+    ``calls`` has a row per call (run_id, chunk_id, attempt, call_id, fetch_id, error) and
+    ``responses`` the rows that the calls brought. The result has the same columns
+    as a remote provider's, an error row for a chunk whose calls all failed or that was never called.
+    """
+
+    name = "quotes_v1"
+
+    def __init__(self, calls: DataFrame, responses: DataFrame):
+        self.calls, self.responses = calls, responses
+
+    def fetch(self, requests: DataFrame, chunks: DataFrame) -> DataFrame:
+        order = F.struct("attempt", "call_id")
+        good = F.col("error").isNull()
+        first = self.calls.groupBy("run_id", "chunk_id").agg(
+            F.min(F.when(good, order)).alias("_first"), F.min_by("fetch_id", F.when(good, order)).alias("fetch_id"),
+            F.max_by("error", F.when(~good, order)).alias("_error"), F.count("*").alias("_calls"))
+        # A chunk is called until one call succeeds, so calls after that are not counted.
+        used = (self.calls.join(first.select("run_id", "chunk_id", "_first"), ["run_id", "chunk_id"])
+                .where(F.col("_first").isNull() | (order <= F.col("_first"))).groupBy("run_id", "chunk_id").agg(F.count("*").cast("int").alias("attempts")))
+        outcome = (requests.select("run_id", "chunk_id", "symbols").join(first, ["run_id", "chunk_id"], "left").join(used, ["run_id", "chunk_id"], "left")
+                   .withColumn("error", F.when(F.col("_calls").isNull(), "no call was logged").when(F.col("_first").isNull(), F.col("_error"))))
+        rows = self.responses.select("run_id", "chunk_id", "fetch_id", "shape", "symbol", "bar_ts", *MEASURES)
+        flat = F.col("shape") == "flat"
+        only = F.when(F.size("symbols") == 1, F.col("symbols")[0])
+        return (outcome.join(rows, ["run_id", "chunk_id", "fetch_id"], "left")
+                .select("run_id", "chunk_id", F.coalesce("attempts", F.lit(0)).alias("attempts"), "error",
+                        F.when(flat, only).otherwise(F.col("symbol")).alias("symbol"), "bar_ts", *MEASURES))
 
 
 def chunk_request_rows(runs: DataFrame, page_symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,3 +178,19 @@ def fetch_bars(runs: DataFrame, page_symbols: DataFrame, providers) -> FetchResu
                          F.when(supported, "fetched").otherwise("failed").alias("status"),
                          F.when(~supported, F.concat(F.lit("unsupported provider "), F.col("api_name"))).alias("reason"))
     return FetchResult(bars, report)
+
+
+class ProviderError(RuntimeError):
+    """A run could not get its bars."""
+
+
+def run_report(runs: DataFrame, result: FetchResult) -> DataFrame:
+    """Per run: ``fetched`` or ``failed`` with the whole reason.
+
+    A run fails if its provider is unsupported or if any of its chunks has no successful call.
+    """
+    errors = (result.bars.where(F.col("error").isNotNull()).groupBy("run_id")
+              .agg(F.array_join(F.array_sort(F.collect_set(F.concat(F.lit("chunk "), F.col("chunk_id"), F.lit(": "), F.col("error")))), "\n").alias("_error")))
+    reason = F.coalesce("reason", "_error")
+    return (result.report.join(errors, "run_id", "left")
+            .select("run_id", "api_name", F.when(reason.isNull(), "fetched").otherwise("failed").alias("status"), reason.alias("reason")))

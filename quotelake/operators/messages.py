@@ -114,23 +114,12 @@ def topic_offset_ranges(records: DataFrame) -> DataFrame:
 def duplicate_messages(records: DataFrame) -> DataFrame:
     """Messages with identical bytes sent two or more times to the same topic.
 
-    Most messages are unique, so a first pass counts (topic, 64-bit hash,
-    length) - small fixed-width rows, partially aggregated - and only the
-    records whose hash and length repeat are grouped by their exact bytes.
-    The first pass's candidates are small when duplicates are rare and can
-    be broadcast; either way the final grouping compares whole values, so a
-    hash collision never merges different messages.  Partial aggregation
-    also collapses a hot duplicate (such as a probe sent by every run) inside
-    each task, and the partition set per value is bounded by the topic's
+    One grouping by the exact bytes, combined before the shuffle: a hot message
+    (such as a probe sent by every run) is one row per task, and each distinct
+    payload moves once. The partition set per value is bounded by the topic's
     partition count.
     """
-    msgs = (records.where(F.col("value").isNotNull())
-            .select("topic", "partition", "timestamp", "value",
-                    F.xxhash64("value").alias("_h"), F.octet_length("value").alias("_n")))
-    repeated = (msgs.groupBy("topic", "_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
-                .where(F.col("_c") >= 2).select("topic", "_h", "_n"))
-    candidates = msgs.join(repeated, ["topic", "_h", "_n"], "left_semi")
-    return (candidates.groupBy("topic", "value")
+    return (records.where(F.col("value").isNotNull()).groupBy("topic", "value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_ts"),
                  F.size(F.collect_set("partition")).cast("bigint").alias("partitions"))
             .where(F.col("copies") >= 2))

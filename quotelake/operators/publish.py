@@ -3,10 +3,8 @@
 For every supported run: resolve the universe, cut it into chunks, keep the
 provider rows the chunk asked for, keep only the latest fetch per symbol,
 limit to the lookback, drop empty bars, keep one row per bar and encode it.
-The latest-fetch window is partitioned by (run_id, symbol), and the per-bar
-aggregation groups by a superset of those keys, so both share one shuffle.
-A run's series for one symbol is bounded by its lookback, so no window
-partition grows with the table.
+The latest fetch per symbol is a combined maximum joined back, so a run with
+very many rows is not gathered in one task.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ cleaning, reshaping and the simple per-row audits.
 Vendor rows come in two shapes.  A wide response (several symbols requested)
 carries a ``symbol`` per row; a flat response (one symbol requested) carries
 none and belongs to the first symbol of its chunk.  Only flat rows need the
-chunk table, so wide rows never go through that join.
+first symbol of their chunk.
 """
 
 from __future__ import annotations
@@ -27,29 +27,29 @@ def is_flat() -> F.Column:
 def resolve_symbols(vendor: DataFrame, chunks: DataFrame) -> DataFrame:
     """Every vendor row with its symbol resolved; flat rows take their chunk's first symbol.
 
-    A flat row whose chunk is unknown keeps a null symbol.
+    A flat row whose chunk is unknown keeps a null symbol. One scan: the join with the
+    chunks' first symbols matches flat rows only.
     """
-    wide = vendor.where(~is_flat())
-    flat = (vendor.where(is_flat()).drop("symbol")
-            .join(chunk_heads(chunks), ["run_id", "chunk_id"], "left")
-            .withColumnRenamed("head_symbol", "symbol"))
-    return wide.unionByName(flat)
+    heads = chunk_heads(chunks).withColumn("_flat", F.lit(True))
+    return (vendor.withColumn("_flat", is_flat()).join(heads, ["run_id", "chunk_id", "_flat"], "left")
+            .withColumn("symbol", F.when(F.col("_flat"), F.col("head_symbol")).otherwise(F.col("symbol")))
+            .select(*vendor.columns))
 
 
 def requested_rows(vendor: DataFrame, chunks: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Vendor rows whose resolved symbol was requested by the same run and chunk.
 
-    ``carry`` names chunk columns (run attributes) to attach to each row.
-    Wide rows are matched on (run_id, chunk_id, symbol); flat rows take the
-    chunk's first symbol.  Repeats and empty rows stay.
+    ``carry`` names chunk columns (run attributes) to attach to each row. Wide
+    rows match on (run_id, chunk_id, symbol), flat rows on (run_id, chunk_id)
+    and take the chunk's first symbol; both matches are one join over one
+    scan. Repeats and empty rows stay.
     """
     carry = carry or []
-    members = chunks.select("run_id", "chunk_id", "symbol", *carry)
-    wide = vendor.where(~is_flat()).join(members, ["run_id", "chunk_id", "symbol"], "inner")
-    flat = (vendor.where(is_flat()).drop("symbol")
-            .join(chunk_heads(chunks, carry), ["run_id", "chunk_id"], "inner")
-            .withColumnRenamed("head_symbol", "symbol"))
-    return wide.unionByName(flat)
+    asked = (chunks.select("run_id", "chunk_id", F.lit(False).alias("_flat"), F.col("symbol").alias("_answer"), "symbol", *carry)
+             .unionByName(chunk_heads(chunks, carry).select("run_id", "chunk_id", F.lit(True).alias("_flat"), F.lit("").alias("_answer"),
+                                                            F.col("head_symbol").alias("symbol"), *carry)))
+    answers = vendor.withColumn("_flat", is_flat()).withColumn("_answer", F.when(F.col("_flat"), "").otherwise(F.col("symbol"))).drop("symbol")
+    return answers.join(asked, ["run_id", "chunk_id", "_flat", "_answer"]).select(*vendor.columns, *carry)
 
 
 def latest_fetch(rows: DataFrame, keys: tuple[str, ...] = ("run_id", "chunk_id", "symbol")) -> DataFrame:
@@ -145,7 +145,7 @@ def slot_column(slot: int, field: str, sep: str = "|") -> str:
     return f"{slot}{sep}{field}"
 
 
-def slotted_wide_to_long(wide: DataFrame, slots: int, fields: list[str] = MEASURES,
+def slotted_wide_to_long(wide: DataFrame, fields: list[str] = MEASURES,
                          id_cols: tuple[str, ...] = ("fetch_id", "bar_ts"), names: str = "symbols",
                          sep: str = "|") -> DataFrame:
     """Split stacked wide responses into one row per (ids, symbol).
@@ -154,12 +154,18 @@ def slotted_wide_to_long(wide: DataFrame, slots: int, fields: list[str] = MEASUR
     are stacked in one table each keeps its symbols in request order in the
     array column ``names`` and column group ``i`` (``<i><sep><field>``)
     holds the fields of ``names[i]``.  Only the groups a row's response has
-    are generated (at most ``slots``, the widest request), empty ones
-    included with null fields.  One generator, no shuffle.
+    are generated, empty ones included with null fields.  A row that names more
+    symbols than the table has groups fails the query.  One generator, no shuffle.
     """
+    slots = 0
+    while slot_column(slots, fields[0], sep) in wide.columns:
+        slots += 1
+    if not slots:
+        raise ValueError(f"no column group such as {slot_column(0, fields[0], sep)!r}")
     groups = F.array(*[
         F.struct(F.lit(i).alias("_slot"), *[F.col(f"`{slot_column(i, f, sep)}`").alias(f) for f in fields])
         for i in range(slots)])
-    present = F.slice(groups, 1, F.least(F.size(names), F.lit(slots)))
+    fits = F.when(F.size(names) > slots, F.raise_error(F.lit(f"a response has more symbols than the {slots} column groups")).cast("int"))
+    present = F.slice(groups, 1, F.coalesce(fits, F.size(names)))
     long = wide.select(*id_cols, names, F.inline(present))
     return long.select(*id_cols, F.element_at(names, F.col("_slot") + 1).alias("symbol"), *fields)

@@ -7,7 +7,6 @@ input is drained and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,9 @@ from quotelake.operators.messages import BAR_TOPICS, TICK_TOPICS
 from quotelake.operators.publish import batch_counts, snapshot_messages
 from quotelake.operators.pages import page_symbols
 from quotelake.operators.universe import SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
-from quotelake.schemas import TICK_MESSAGE_SCHEMA
+from quotelake.schemas import BAR_MESSAGE_SCHEMA, TICK_MESSAGE_SCHEMA
 from quotelake.session import job_folder, use_utc
+from quotelake.sources.folders import names_in
 from quotelake.sources.tables import read_table, table_path
 from quotelake.sources.topics import Transport, publish, stream_topics
 from quotelake.streaming.jobs import LakeStream, bar_lake_stream, tick_lake_stream
@@ -34,7 +34,8 @@ LANDED_TOPIC = "bars-landed"
 LANDED_HOURLY_BARS_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id
-           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST) AS rn
+           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST,
+                    ts DESC NULLS LAST, ticker DESC NULLS LAST, venue DESC NULLS LAST, conditions DESC NULLS LAST) AS rn
   FROM ticks),
 t AS (SELECT * FROM v WHERE rn = 1 AND price IS NOT NULL),
 b AS (
@@ -94,17 +95,14 @@ def tick_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rows_added(spark: SparkSession, root: str, runs: list[str], formats=("json", "parquet")) -> DataFrame:
-    """Rows each run added to each format, from the lake's write statuses (0 when it wrote nothing)."""
-    grid = spark.createDataFrame([(f, i + 1, r) for i, r in enumerate(runs) for f in formats],
-                                 "format string, run int, label string")
-    try:
-        status = read_status(spark, root).where("ok")
-        latest = status.groupBy("run", "batch_id", "format").agg(F.max("rows").alias("rows"))
-        added = latest.groupBy("run", "format").agg(F.sum("rows").alias("rows"))
-    except AnalysisException:
-        added = spark.createDataFrame([], "run string, format string, rows bigint")
-    return (grid.join(added.withColumnRenamed("run", "label"), ["label", "format"], "left")
-            .select("format", "run", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+    """Rows each run added to each format, counted in the folders that it landed (0 when it wrote nothing)."""
+    landed = {}
+    if names_in(spark, f"{root}/_status"):
+        for r in read_status(spark, root).where("ok").select("run", "format", "path").distinct().collect():
+            landed.setdefault((r["format"], r["run"]), []).append(r["path"])
+    counts = [(fmt, number, label, spark.read.schema(BAR_MESSAGE_SCHEMA).format(fmt).load(landed[fmt, label]).count() if (fmt, label) in landed else 0)
+              for number, label in enumerate(runs, 1) for fmt in formats]
+    return spark.createDataFrame(counts, "format string, number int, run string, rows bigint")
 
 
 def drain_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +115,7 @@ def drain_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = bar_lake_stream(spark, table_topics(tables_dir), f"{work}/lake", f"{work}/checkpoint")
     stream.drain("first")
     stream.drain("second")
-    return rows_added(spark, f"{work}/lake", ["first", "second"]).withColumn("run", F.col("run").cast("int"))
+    return rows_added(spark, f"{work}/lake", ["first", "second"]).select("format", F.col("number").alias("run"), "rows")
 
 
 def plain_layout_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,8 +263,7 @@ def topic_hourly_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     work = job_folder(spark, "topic-counts")
     log = UpdateLog(spark, f"{work}/counts", ("topic", "hour"))
-    topics = ("bars-live", "bars-scheduled", "ticks-live")
-    drain_aggregation(topic_counts_stream(spark, table_topics(tables_dir), topics), log, f"{work}/checkpoint")
+    drain_aggregation(topic_counts_stream(spark, table_topics(tables_dir)), log, f"{work}/checkpoint")
     return log.result()
 
 

@@ -8,13 +8,14 @@ from quotelake.operators.bars import latest_trades, tick_bars, tick_latency_quan
 from quotelake.session import use_utc
 from quotelake.sources.tables import read_table
 
-TICK_DEDUP_COLUMNS = ["ticker", "ts", "price", "size", "venue"]
+TICK_DEDUP_COLUMNS = ["ticker", "ts", "price", "size", "venue", "conditions"]
 
 # Hourly bars over the deduplicated feed, stated in SQL (DuckDB dialect).
 HOURLY_BARS_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id
-           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST) AS rn
+           ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST,
+                    ts DESC NULLS LAST, ticker DESC NULLS LAST, venue DESC NULLS LAST, conditions DESC NULLS LAST) AS rn
   FROM ticks),
 t AS (SELECT * FROM v WHERE rn = 1 AND price IS NOT NULL)
 SELECT ticker, timezone('UTC', time_bucket(INTERVAL 60 MINUTE, timezone('UTC', ts))) AS bar_ts,
@@ -33,10 +34,10 @@ TICK_DEDUP_SQL = """
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY trade_id
            ORDER BY received_at DESC, price DESC NULLS LAST, size DESC NULLS LAST,
-                    ticker DESC NULLS LAST, ts DESC NULLS LAST, venue DESC NULLS LAST) AS rn,
+                    ts DESC NULLS LAST, ticker DESC NULLS LAST, venue DESC NULLS LAST, conditions DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY trade_id) AS versions
   FROM ticks)
-SELECT trade_id, ticker, ts, price, size, venue, received_at, versions::BIGINT AS versions
+SELECT trade_id, ticker, ts, price, size, venue, conditions, received_at, versions::BIGINT AS versions
 FROM v WHERE rn = 1
 """
 

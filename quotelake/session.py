@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from quotelake.sources.folders import make_until_exit
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
@@ -27,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "quotelake",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -70,8 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/quotelake/{job}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder under the checkpoint root for one run of a job; it goes when the session ends."""
+    return make_until_exit(spark, f"{checkpoint_root(spark)}/quotelake/{job}-{uuid.uuid4().hex[:12]}")
 
 
 def write_once(spark: SparkSession, df, name: str):
@@ -81,6 +84,6 @@ def write_once(spark: SparkSession, df, name: str):
     branches read it from here instead of recomputing it per branch; the
     write also cuts the lineage, so a lost executor does not recompute it.
     """
-    path = job_folder(spark, name)
+    path = f"{job_folder(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -35,8 +35,9 @@ class Transport:
 
 
 def kafka_source_options(transport: Transport, topics) -> dict:
-    """Options of the Kafka source for ``topics``, reading from the earliest offset."""
-    opts = {"kafka.bootstrap.servers": transport.servers, "subscribe": ",".join(topics),
+    """Options of the Kafka source for ``topics`` (None: all), reading from the earliest offset."""
+    chosen = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
+    opts = {"kafka.bootstrap.servers": transport.servers, **chosen,
             "startingOffsets": "earliest", "failOnDataLoss": "true"}
     opts.update(transport.options)
     return opts
@@ -48,25 +49,27 @@ def kafka_sink_options(transport: Transport) -> dict:
     return opts
 
 
-def read_topics(spark: SparkSession, transport: Transport, topics) -> DataFrame:
-    """All records of ``topics`` as a batch."""
-    topics = list(topics)
+def _of(records: DataFrame, topics) -> DataFrame:
+    return records if topics is None else records.where(F.col("topic").isin(*topics))
+
+
+def read_topics(spark: SparkSession, transport: Transport, topics=None) -> DataFrame:
+    """All records of ``topics`` (None: of every topic) as a batch."""
     if transport.kind == "kafka":
         opts = kafka_source_options(transport, topics)
         opts.setdefault("endingOffsets", "latest")
         df = spark.read.format("kafka").options(**opts).load()
         return df.withColumnRenamed("timestampType", "timestamp_type")
     df = spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(transport.path)
-    return df.where(F.col("topic").isin(*topics))
+    return _of(df, topics)
 
 
-def stream_topics(spark: SparkSession, transport: Transport, topics, max_per_trigger: int | None = None) -> DataFrame:
-    """Records of ``topics`` as a stream from the earliest offset.
+def stream_topics(spark: SparkSession, transport: Transport, topics=None, max_per_trigger: int | None = None) -> DataFrame:
+    """Records of ``topics`` (None: of every topic) as a stream from the earliest offset.
 
     ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for
     the folder transport) so a backlog is drained in pieces that fit memory.
     """
-    topics = list(topics)
     if transport.kind == "kafka":
         opts = kafka_source_options(transport, topics)
         if max_per_trigger:
@@ -76,7 +79,7 @@ def stream_topics(spark: SparkSession, transport: Transport, topics, max_per_tri
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(transport.path).where(F.col("topic").isin(*topics))
+    return _of(reader.parquet(transport.path), topics)
 
 
 def publish(messages: DataFrame, transport: Transport) -> None:

@@ -28,14 +28,15 @@ def decoded_stream(records: DataFrame, schema) -> DataFrame:
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, drain: bool = True,
-               trigger_interval: str | None = None, name: str | None = None) -> StreamingQuery:
+               trigger_interval: str | None = None, name: str | None = None,
+               output_mode: str = "append") -> StreamingQuery:
     """Start ``stream`` into ``handler`` (a foreachBatch callable) with a checkpoint.
 
     With ``drain`` the query runs once over what is pending and the call
     returns after it stopped (raising its error, if any); otherwise it keeps
     running with the default or given trigger and the handle is returned.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if drain:

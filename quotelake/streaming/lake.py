@@ -23,11 +23,12 @@ from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.schemas import BAR_MESSAGE_SCHEMA
+from quotelake.sources.folders import names_in
 
 CLOCK_COLUMN = "_batch_clock"
 DEFAULT_FORMATS = ("json", "parquet")
@@ -96,7 +97,7 @@ class LakeSink:
                 rows.append((self.run, batch_id, fmt, path, stats["n"], True, None))
             except Exception as exc:
                 failed.append(fmt)
-                rows.append((self.run, batch_id, fmt, path, 0, False, f"{type(exc).__name__}: {str(exc)[:500]}"))
+                rows.append((self.run, batch_id, fmt, path, 0, False, f"{type(exc).__name__}: {exc}"))
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         status = [r + (now,) for r in rows]
         if self.keep_statuses:
@@ -136,3 +137,25 @@ def read_lake_formats(spark: SparkSession, root: str, formats=DEFAULT_FORMATS,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_by_date(rows: DataFrame, root: str, date: Column, order: list[str]) -> None:
+    """Write rows as Parquet under ``ingest_date=`` folders, sorted so that readers can skip row groups."""
+    (rows.withColumn("ingest_date", date).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", *order)
+     .write.partitionBy("ingest_date").parquet(root))
+
+
+def read_since(spark: SparkSession, root: str, first_day: str) -> DataFrame:
+    """Rows ingested on ``first_day`` (``yyyy-MM-dd``, UTC) or later; folders of earlier days stay closed.
+
+    ``root`` has ``ingest_date=`` folders or the plain ``yyyy/MM/dd`` layout, where the days
+    are picked by folder name.
+    """
+    if any(name.startswith("ingest_date=") for name in names_in(spark, root)):
+        return spark.read.parquet(root).where(F.col("ingest_date") >= F.lit(first_day).cast("date")).drop("ingest_date")
+    days = [f"{year}/{month}/{day}" for year in names_in(spark, root) if year.isdigit() and year >= first_day[:4]
+            for month in names_in(spark, f"{root}/{year}") for day in names_in(spark, f"{root}/{year}/{month}")]
+    chosen = [f"{root}/{day}" for day in days if day.replace("/", "-") >= first_day]
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(root).schema
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(*chosen) if chosen else spark.createDataFrame([], schema)

@@ -159,9 +159,31 @@ def test_other_lookbacks(spark, period, start):
     assert got == dt.datetime.fromisoformat(start)
 
 
-def test_max_and_unknown_periods(spark):
+def test_max_period_keeps_all_and_unknown_ones_raise(spark):
     df = spark.createDataFrame([("2024-03-15 10:00:00", "2000-01-01 00:00:00")], "a string, b string").select(
         F.to_timestamp("a").alias("a"), F.to_timestamp("b").alias("b"))
-    r = df.select(in_lookback(F.col("b"), F.col("a"), F.lit("max")).alias("m"),
-                  in_lookback(F.col("b"), F.col("a"), F.lit("soon")).alias("u")).first()
-    assert r["m"] is True and not r["u"]
+    assert df.select(in_lookback(F.col("b"), F.col("a"), F.lit("max"))).first()[0] is True
+    with pytest.raises(Exception, match="unknown lookback period 2weeks"):
+        df.select(in_lookback(F.col("b"), F.col("a"), F.lit("2weeks"))).collect()
+
+
+# Made-up messages: what decodes to nulls must also be quarantined as no object.
+NOT_OBJECTS = ["{'symbol':'A'}", '{"symbol":"A"} junk', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"},{"symbol":"B"}', '{"symbol":"A","Open":Infinity}',
+               '{"symbol":"A","Open":-INF}', '[{"symbol":"A"}]', '{"symbol":"A"', "null", "5", "nope", "[]", "{symbol:1}"]
+
+
+@pytest.mark.parametrize("text", NOT_OBJECTS)
+def test_decoding_and_quarantine_refuse_the_same_messages(spark, text):
+    row = spark.createDataFrame([(text.encode(),)], "value binary").select(
+        decode(F.col("value")).alias("m"), quarantine_reason(F.col("value")).alias("reason")).select("m.symbol", "m.Open", "reason").first()
+    assert tuple(row) == (None, None, "not_object")
+
+
+def test_usable_messages_with_unusual_text(spark):
+    """Made-up bars: repeated keys, a nested object with repeated keys, short times, and infinity inside a string."""
+    start = '{"symbol":"A","datetime":"%s","Open":NaN,"Volume":1.0,%s}'
+    texts = [start % (time, '"note":{"a":1,"a":2},"Close":2,"Close":3,"about":"INF: Infinity, \\"quoted\\""')
+             for time in ("2024-03-04T13:30", "2024-03-04T13:30:00+0000", "2024-03-04T08:30:00.000-05:00")]
+    rows = spark.createDataFrame([(t.encode(),) for t in texts], "value binary").select(
+        decode(F.col("value")).alias("m"), quarantine_reason(F.col("value")).alias("reason")).select("reason", "m.symbol", "m.Close", *typed_bar_columns("m.")[1:2]).collect()
+    assert [(r.reason, r.symbol, r.Close, r.bar_ts.isoformat()) for r in rows] == [(None, "A", "3", "2024-03-04T13:30:00")] * 3

@@ -54,6 +54,15 @@ def test_edge_report(spark):
     assert got[5][0] == "no_symbol_header"
 
 
+def test_comments_and_left_out_closing_tags(spark):
+    """Made-up pages: a table in a comment is no table, and rows and cells may end where the next begins."""
+    html = ("<html><!-- <table><tr><th>Symbol<tr><td>OLD</table> --><table border=1><thead><tr><th>Symbol<th>Name</thead>"
+            "<tbody><tr><td>AB<td>Alpha &amp; Beta<tr><td>CD</td><td>Gamma</tbody></table><table><tr><td>Z</table>")
+    pages = spark.createDataFrame([(1, 200, html), (2, 200, html.replace("</table><table><tr><td>Z</table>", ""))], "page_id bigint, status int, html string")
+    rows = html_table_extract(pages).orderBy("page_id", "row_no").collect()
+    assert [r.cells for r in rows] == [{"Symbol": "AB", "Name": "Alpha & Beta"}, {"Symbol": "CD", "Name": "Gamma"}] * 2
+
+
 def test_page_symbols_match_html_parser(spark, sf001):
     pages = read_table(spark, sf001, "index_pages").select("page_id", "html").collect()
     expected = Counter(brute.page_symbols([(r[0], r[1]) for r in pages]))
