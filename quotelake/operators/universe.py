@@ -18,6 +18,9 @@ RUN_COLUMNS = ["run_id", "started_at", "api_name", "topic", "period", "interval"
 # Providers this library can fetch from.
 SUPPORTED_PROVIDERS = ("quotes_v1",)
 
+# What a run uses where it does not say.
+RUN_DEFAULTS = {"period": "1d", "interval": "60m", "batch_size": 50}
+
 
 def universe_entries(runs: DataFrame, page_symbols: DataFrame) -> DataFrame:
     """One row per universe entry: run attributes, ``pos`` (0-based) and ``symbol``.

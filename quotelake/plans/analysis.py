@@ -12,8 +12,6 @@ from quotelake.session import job_folder, use_utc
 from quotelake.sources.tables import read_table
 from quotelake.streaming.lake import read_since, write_by_date
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-
 
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -53,7 +51,7 @@ def bars_against_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread = bars.select("symbol", "bar_ts", "low", "high", F.explode(hours).alias("hour"))
     trades = _trades(spark, tables_dir).withColumn("hour", F.date_trunc("hour", "ts")).withColumnRenamed("ticker", "symbol")
     outside = F.coalesce(F.col("price") < F.col("low"), F.lit(False)) | F.coalesce(F.col("price") > F.col("high"), F.lit(False))
-    met = (spread.join(trades, ["symbol", "hour"]).where((F.col("ts") >= F.col("bar_ts")) & (F.col("ts") < F.col("bar_ts") + HOUR))
+    met = (spread.join(trades, ["symbol", "hour"]).where((F.col("ts") >= F.col("bar_ts")) & (F.col("ts") < F.col("bar_ts") + F.expr("INTERVAL 1 HOUR")))
            .groupBy("symbol", "bar_ts").agg(F.count("*").alias("trades"), F.count_if(outside).alias("outside"),
                                             F.max_by("price", F.struct("ts", "trade_id")).alias("trade_close"), F.sum("size").alias("trade_volume")))
     none = F.lit(0).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.codec import bar_message, typed_bar_columns
 from quotelake.operators.fetch import CallLogProvider, fetch_bars, run_report
-from quotelake.operators.universe import supported_runs
+from quotelake.operators.universe import RUN_DEFAULTS, supported_runs
 from quotelake.operators.vendor import drop_empty_bars, period_rows
 from quotelake.plans.universe import _read, page_symbol_table, run_chunks
 from quotelake.schemas import MEASURES
@@ -16,9 +16,6 @@ from quotelake.sources.topics import Transport, publish
 from quotelake.streaming.jobs import LakeStream
 from quotelake.streaming.lake import read_lake
 
-#: What a run uses where it does not say.
-RUN_DEFAULTS = {"period": "1d", "interval": "60m", "batch_size": 50}
-
 
 def with_defaults(runs: DataFrame) -> DataFrame:
     """Fill parameters that runs leave out."""

@@ -14,10 +14,11 @@ from quotelake.functions.codec import bar_message, tick_message, typed_bar_colum
 from quotelake.functions.timefmt import in_lookback, width_micros
 from quotelake.operators.bars import latest_trades, ohlcv_bars
 from quotelake.operators.messages import BAR_TOPICS, TICK_TOPICS
+from quotelake.operators.fetch import ProviderError, fetch_bars, run_report
 from quotelake.operators.publish import batch_counts, snapshot_messages
 from quotelake.operators.pages import page_symbols
-from quotelake.operators.universe import SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
-from quotelake.schemas import BAR_MESSAGE_SCHEMA, TICK_MESSAGE_SCHEMA
+from quotelake.operators.universe import RUN_DEFAULTS, SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
+from quotelake.schemas import BAR_MESSAGE_SCHEMA, MEASURES, TICK_MESSAGE_SCHEMA
 from quotelake.session import job_folder, use_utc
 from quotelake.sources.folders import names_in
 from quotelake.sources.tables import read_table, table_path
@@ -191,11 +192,22 @@ def publish_runs(spark: SparkSession, runs: DataFrame, page_syms: DataFrame, ven
     return written.select("run_id", "topic", "symbol", "bar_ts", "value")
 
 
-def publish_one_run(spark: SparkSession, *, run_id: int, as_of: str, period: str, interval: str,
-                    batch_size: int, topic: str, vendor: DataFrame, transport: Transport, outbox: str,
+def publish_one_run(spark: SparkSession, *, run_id: int, as_of: str, transport: Transport, outbox: str,
+                    vendor: DataFrame | None = None, provider=None, period: str = RUN_DEFAULTS["period"],
+                    interval: str = RUN_DEFAULTS["interval"], batch_size: int = RUN_DEFAULTS["batch_size"], topic: str = "bars-live",
                     symbols: list[str] | None = None, page_id: int | None = None,
                     pages: DataFrame | None = None, api_name: str = "quotes_v1") -> DataFrame:
-    """Entry point for one run's parameters and clock (``as_of``), as a scheduler calls it."""
+    """Entry point for one run's parameters and clock (``as_of``), as a scheduler calls it.
+
+    Bars come from ``vendor``, a table of recorded responses, or are fetched from
+    ``provider`` first: once per chunk, whatever is published and counted from them.
+    An unsupported provider or a chunk that no call answers raises ProviderError and
+    nothing is published.
+    """
+    if (vendor is None) == (provider is None):
+        raise ValueError("pass either recorded responses (vendor) or a provider")
+    if api_name not in ((provider.name,) if provider else SUPPORTED_PROVIDERS):
+        raise ProviderError(f"run {run_id}: unsupported provider {api_name}")
     use_utc(spark)
     row = [(run_id, as_of, as_of, 1, api_name, topic, period, interval, batch_size, symbols is not None,
             symbols, page_id)]
@@ -204,6 +216,13 @@ def publish_one_run(spark: SparkSession, *, run_id: int, as_of: str, period: str
              "period string, interval string, batch_size int, use_explicit boolean, symbols array<string>, page_id bigint")
     runs = runs.withColumn("started_at", F.to_timestamp("started_at")).withColumn("scheduled_for", F.to_timestamp("scheduled_for"))
     page_syms = page_symbols(pages) if pages is not None else spark.createDataFrame([], "page_id bigint, pos int, symbol string")
+    if provider:
+        result = fetch_bars(runs, page_syms, provider)
+        failed = run_report(runs, result).where("status = 'failed'").first()
+        if failed:
+            raise ProviderError(f"run {run_id}: {failed.reason}")
+        vendor = result.bars.select("run_id", "chunk_id", F.lit(1).cast("long").alias("fetch_id"), F.lit("wide").alias("shape"), "symbol", "bar_ts", *MEASURES)
+        vendor = vendor.where("bar_ts is not null")
     return publish_runs(spark, runs, page_syms, vendor, transport, outbox)
 
 

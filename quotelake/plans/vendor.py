@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,7 @@ SELECT fetch_id, symbol, bar_ts, strftime(timezone('UTC', bar_ts), '%Y-%m-%dT%H:
 FROM vendor_responses
 """
 
+log = logging.getLogger(__name__)
 OUT = ["fetch_id", "run_id", "chunk_id", "symbol", "bar_ts", *MEASURES]
 
 
@@ -141,9 +144,14 @@ def symbol_bars(spark: SparkSession, tables_dir: str, symbol: str = "qzx") -> Da
 
 
 def fetched_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars of every supported run's chunks from the vendor table used as provider."""
+    """Bars of every supported run's chunks from the vendor table used as provider.
+
+    Runs with another provider give no bars; each is logged as failed.
+    """
     runs = _read(spark, tables_dir, "publish_runs")
     result = fetch_bars(runs, page_symbol_table(spark, tables_dir), TableProvider(_vendor(spark, tables_dir)))
+    for run in result.report.where("status = 'failed'").toLocalIterator():
+        log.warning("run %s failed: %s", run.run_id, run.reason)
     return result.bars
 
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from quotelake.schemas import TOPIC_RECORD_SCHEMA
 
 
+# Most offsets or files in one micro-batch unless a stream says otherwise.
+BATCH_BOUNDS = {"kafka": 5_000_000, "files": 500}
+
+
 @dataclass(frozen=True)
 class Transport:
     kind: str
@@ -68,17 +72,17 @@ def stream_topics(spark: SparkSession, transport: Transport, topics=None, max_pe
     """Records of ``topics`` (None: of every topic) as a stream from the earliest offset.
 
     ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for
-    the folder transport) so a backlog is drained in pieces that fit memory.
+    the folder transport) so a backlog is drained in pieces that fit memory;
+    BATCH_BOUNDS holds otherwise.
     """
+    max_per_trigger = max_per_trigger or BATCH_BOUNDS[transport.kind]
     if transport.kind == "kafka":
         opts = kafka_source_options(transport, topics)
-        if max_per_trigger:
-            opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         df = spark.readStream.format("kafka").options(**opts).load()
         return df.withColumnRenamed("timestampType", "timestamp_type")
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    reader = (spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", str(max_per_trigger)))
     return _of(reader.parquet(transport.path), topics)
 
 
