@@ -25,7 +25,7 @@ CACHE_BITS = 21
 class _Tally:
     """Counts of 64-bit keys, merged whenever many have come in."""
 
-    def __init__(self, limit: int = 1 << 21):
+    def __init__(self, limit: int = 1 << 20):
         self.keys, self.counts, self.size, self.limit = [], [], 0, limit
 
     def add(self, values: np.ndarray) -> None:
@@ -50,7 +50,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and byte contexts of the texts with their counts."""
     for batch in batches:
         tallies = (_Tally(), _Tally())
-        for piece in pieces(batch, limit=4 << 20):
+        for piece in pieces(batch):
             words = Words.of(piece.column("text"), fold=LOWER)
             tallies[WORD].add(words.hashes())
             tallies[GRAM].add(grams(words)[0])
