@@ -23,6 +23,8 @@ RANGE_BITS = 15
 END = 10
 _K = np.uint64(0x9E3779B97F4A7C15)
 BINS = 33
+#: Slots of each process's memory of byte costs.
+CACHE_BITS = 21
 
 
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +87,8 @@ class MixingModel:
     stretch: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
+    #: Codes whose cost is known, by hash, and these costs. Each process fills its own.
+    known: tuple[np.ndarray, np.ndarray] | None = None
 
     def _inputs(self, codes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Predictions of each order (orders by bits by codes) and the weight set of each bit."""
@@ -104,6 +108,24 @@ class MixingModel:
         return np.log2(1 + np.exp(-np.where(_bits(codes), final, -final))).sum(axis=0)
 
 
+    def cached_cost(self, codes: np.ndarray) -> np.ndarray:
+        """The same as ``cost``, remembering what was asked before: text repeats most of its byte contexts."""
+        if self.known is None:
+            self.known = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS, np.float32)
+        seen, cost = self.known
+        slot = (mix(codes) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
+        out = cost[slot]
+        new = np.flatnonzero(seen[slot] != codes)
+        if len(new):
+            fresh, place = np.unique(codes[new], return_inverse=True)
+            bits = np.concatenate([self.cost(fresh[k:k + 16384]) for k in range(0, len(fresh), 16384)])
+            out[new] = bits[place]
+            # Of new codes that share a slot, one is remembered.
+            at, chosen = np.unique(slot[new], return_index=True)
+            seen[at], cost[at] = codes[new][chosen], out[new][chosen]
+        return out
+
+
 def fit_mixing(zeros: np.ndarray, ones: np.ndarray, text: np.ndarray, batch: int = 2048, rate: float = 0.01) -> MixingModel:
     """Learn weights and refinement online from the byte codes of some training text, in order.
 

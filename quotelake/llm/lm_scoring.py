@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.context_mixing import RANGE_BITS, SLOT_BITS, MixingModel, count_bits, fit_mixing, grams
-from quotelake.llm.text import LOWER, Words, mix, pieces
+from quotelake.llm.text import LOWER, Words, pieces
 from quotelake.session import write_once
 
 WORD, GRAM = 0, 1
 #: Words that make up at least this share of all tokens go to every task: at most as many as the number says.
 MOST_SHARED = 1 << 19
-#: Slots of each task's memory of byte costs.
-CACHE_BITS = 21
 
 
 class _Tally:
@@ -40,8 +38,11 @@ class _Tally:
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
         if not self.keys:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        keys, place = np.unique(np.concatenate(self.keys), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(self.counts), minlength=len(keys)).astype(np.int64)
+        keys = np.concatenate(self.keys)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, counts = keys[first], np.add.reduceat(np.concatenate(self.counts)[order], first) if len(first) else np.zeros(0, np.int64)
         self.keys, self.counts, self.size = [keys], [counts], len(keys)
         return keys, counts
 
@@ -50,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and byte contexts of the texts with their counts."""
     for batch in batches:
         tallies = (_Tally(), _Tally())
-        for piece in pieces(batch):
+        for piece in pieces(batch, limit=2 << 20):
             words = Words.of(piece.column("text"), fold=LOWER)
             tallies[WORD].add(words.hashes())
             tallies[GRAM].add(grams(words)[0])
@@ -97,24 +98,11 @@ def _score(model, shared_words):
     """Model score of each text, what its widely used words add to the base score, and its other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, logs = shared_words.value
-        index = pd.Index(keys)
-        seen, cost = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS, np.float32)
+        index, logs = shared_words.value
         for batch in batches:
             for piece in pieces(batch):
                 words = Words.of(piece.column("text"), fold=LOWER)
                 codes, offsets = grams(words)
-                slot = (mix(codes) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-                own = cost[slot]
-                new = np.flatnonzero(seen[slot] != codes)
-                if len(new):
-                    fresh, place = np.unique(codes[new], return_inverse=True)
-                    bits = np.concatenate([model.value.cost(fresh[k:k + 16384]) for k in range(0, len(fresh), 16384)])
-                    own[new] = bits[place]
-                    at = (mix(fresh) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-                    # Where two new codes share a slot, both writes must be of the same one.
-                    at, chosen = np.unique(at, return_index=True)
-                    seen[at], cost[at] = fresh[chosen], bits[chosen]
                 hashes = words.hashes()
                 at = index.get_indexer(hashes)
                 rare = at < 0
@@ -122,7 +110,7 @@ def _score(model, shared_words):
                 rare_first = np.concatenate([[0], np.cumsum(rare)])[words.first]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(words.counts().astype(np.int64)), pa.array(np.diff(offsets)),
-                     pa.array(-np.add.reduceat(own.astype(float), offsets[:-1])), pa.array(np.diff(known)),
+                     pa.array(-np.add.reduceat(model.value.cached_cost(codes).astype(float), offsets[:-1])), pa.array(np.diff(known)),
                      pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
                     ["doc_id", "n_words", "n_bytes", "bits", "shared", "rare"])
 
@@ -151,7 +139,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, samp
     total, distinct = total + ends, distinct + (ends > 0)
     least = max(1, total // MOST_SHARED)
     frequent = words.where(F.col("n") > least).toArrow()
-    shared = (frequent.column("word").to_numpy().view(np.uint64), np.log10(frequent.column("n").to_numpy() + 1.0))
+    shared = (pd.Index(frequent.column("word").to_numpy().view(np.uint64)), np.log10(frequent.column("n").to_numpy() + 1.0))
     model = _fit(spark, counts.where(F.col("kind") == GRAM).select("key", "n"), learned, sample_documents, sample_characters)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = write_once(spark, docs.select("doc_id", "text").mapInArrow(
