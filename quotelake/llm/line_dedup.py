@@ -40,8 +40,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_length: int =
     """
     keys = write_once(spark, docs.select("doc_id", F.array_compact(F.array_distinct(_line_keys(F.col("text"), min_length))).alias("keys"))
                       .where(F.size("keys") > 0), "line-keys").select("doc_id", F.explode("keys").alias("key"))
-    repeated = (keys.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
-                .where(F.col("n") >= min_documents).select("key", "last"))
+    # Written out, so that the join with it may split the rows of a very common line.
+    repeated = write_once(spark, keys.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
+                          .where(F.col("n") >= min_documents).select("key", "last"), "repeated-lines")
     drops = (keys.join(repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("last")))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_drops")))
     joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
