@@ -35,13 +35,13 @@ def _matches(kind: str, text: Column) -> Column:
         gap.alias("gap"), match.length.alias("length"), match.value.alias("value"), match.valid.alias("valid"))))
 
 
-def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", most_owners: int = 1, most_documents: int = 3) -> DataFrame:
+def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", most_owners: int = 1) -> DataFrame:
     """Credentials of each text, as ``doc_id`` and ``spans``: an array sorted by start and kind.
 
     A span has ``start`` and ``end`` (characters, end exclusive), ``kind`` (its place in
     PATTERNS), ``owners`` and ``documents`` that hold the same value anywhere in ``docs``, and
-    ``live``: at most ``most_owners`` and ``most_documents`` do. Values that many hold are
-    examples and placeholders. Tokens of the last kind stay only if live and outside other spans.
+    ``live``: at most ``most_owners`` hold it, in however many documents. Values that many owners
+    hold are examples and placeholders. Tokens of the last kind stay only if live and outside other spans.
 
     One row per row of ``docs``. A null or empty text has no spans, and null owners are one
     owner. Only hashes of the values are written to scratch tables. Counts are combined
@@ -57,7 +57,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", mo
                         .withColumn("start", F.col("end") - F.col("length")).where("valid").select("row", "owner", "kind", "start", "end", "value"), "secret-spans")
     held = write_once(spark, placed.select("value", "owner", "row").distinct().groupBy("value", "owner").agg(F.count("*").alias("documents"))
                       .groupBy("value").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents")), "secret-owners")
-    live = (F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)
+    live = F.col("owners") <= most_owners
     last = len(PATTERNS) - 1
     spans = (placed.join(held, "value").withColumn("live", live).where((F.col("kind") < last) | F.col("live")).groupBy("row")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "documents", "live"))).alias("spans")))
