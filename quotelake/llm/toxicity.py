@@ -27,6 +27,8 @@ QUOTES = [b'"', "“".encode(), "”".encode(), "„".encode(), "«".encode(), "
 #: Terms shorter than this match only as they are spelled.
 FUZZY_LENGTH = 5
 FEATURES = 6
+#: A word that is no term passes for one with a chance of at most e to the minus this.
+CHANCE = 9
 
 
 @dataclass
@@ -182,9 +184,10 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
 def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20_000, most_terms: int = 500) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``sample_rows`` rows; equal texts count once.
 
-    A word becomes a term if its contexts, the words on both sides, are at least 4
-    different ones in toxic documents and nine times as many there as in clean ones, with
-    an allowance for chance. Copies of one toxic document therefore add no terms.
+    A word becomes a term if toxic documents use it at least nine times as often as clean ones,
+    for the number of documents of each kind, and chance would hardly make it look so. Its contexts,
+    the words on both sides, must say the same and be at least 4 different ones in toxic documents.
+    Copies of one toxic document therefore add no terms.
     """
     known = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = sample_rows / max(1, known.count())
@@ -193,16 +196,22 @@ def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20
     words = F.filter(F.split(lower_ascii(F.col("text")), r"[^0-9a-z\x{80}-\x{10FFFF}]+"), lambda w: w != "")
     listed = sample.select("toxic", words.alias("words"))
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    n_toxic, n = (x or 0 for x in sample.agg(F.sum("toxic"), F.count("*")).first())
+    base = (n_toxic + 1) / (n - n_toxic + 1)
+    # Toxic uses that a word would have if toxic documents used it as often as clean ones.
+    usual = (F.col("c") + 0.5) * base
 
     def telling(counts: DataFrame) -> DataFrame:
-        return counts.where((F.col("t") >= 4) & (F.col("t") > 9 * F.col("c")))
+        # Chernoff's bound on so many uses by chance.
+        unlikely = F.col("t") * F.log(F.col("t") / usual) - F.col("t") + usual > CHANCE
+        return counts.where((F.col("t") >= 4) & (F.col("t") + 0.5 * base > 9 * usual) & unlikely)
 
     by_document = telling(listed.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
                           .agg(toxic.alias("t"), clean.alias("c"))).select("word")
     uses = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.xxhash64(F.get("words", at - 1), F.get("words", at + 1)).alias("context")))
     near = listed.select("toxic", F.inline(uses)).join(by_document, "word").distinct()
     found = (telling(near.groupBy("word").agg(toxic.alias("t"), clean.alias("c")))
-             .orderBy((F.col("t") - 9 * F.col("c")).desc(), "word").limit(most_terms).collect())
+             .orderBy((F.col("t") - 9 * usual).desc(), "word").limit(most_terms).collect())
     terms = sorted(r.word for r in found)
     lexicon = build_lexicon(terms)
     shared = spark.sparkContext.broadcast(lexicon)
@@ -217,9 +226,7 @@ def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20
                 yield pa.RecordBatch.from_arrays([pa.array(seen[:, 1]), pa.array(seen[:, 2]), piece.column("toxic").take(pa.array(seen[:, 0]))],
                                                  ["term", "edits", "toxic"])
 
-    n_toxic, n = (x or 0 for x in sample.agg(F.sum("toxic"), F.count("*")).first())
     strength = np.full((len(terms) + 1, 2), np.nan)
-    base = (n_toxic + 1) / (n - n_toxic + 1)
     for r in sample.mapInArrow(usage, "term long, edits long, toxic int").groupBy("term", "edits").agg(toxic.alias("t"), clean.alias("c")).collect():
         strength[r.term, r.edits] = max(0.0, np.log((r.t + 0.5 * base) / (r.c + 0.5) / base))
     # A spelling that was never seen counts half as much as the term.

@@ -107,6 +107,13 @@ def test_toxicity_of_held_out_text(spark):
     assert quoted[1] < quoted[0]
 
 
+def test_terms_are_found_where_toxic_text_is_rare(spark):
+    """The insult is made up for this test. Clean texts quote it, in all a third as often as toxic ones use it."""
+    rng = random.Random(8)
+    rows = [(prose(rng, "aa", 30) + " blorkhead " * (i < 30 or i % 200 == 0) + prose(rng, "aa", 30), int(i < 40)) for i in range(2000)]
+    assert fit_toxicity(spark, spark.createDataFrame(rows, "text string, toxic int")).terms == ["blorkhead"]
+
+
 def test_counts_of_a_text():
     texts = list(documents().values())
     found = text_counts(pa.array(texts))
