@@ -119,8 +119,21 @@ class LanguageModel:
         return [UNDETERMINED if x else self.languages[k] for k, x in zip(best, none)], score
 
 
+def _equal_shares(texts: list[np.ndarray], total: int) -> list[np.ndarray]:
+    """The start of each text, all equally long; what short texts leave goes to the longer ones."""
+    sizes = np.array([len(t) for t in texts])
+    taken = np.zeros(len(texts), np.int64)
+    for done, k in enumerate(np.argsort(sizes, kind="stable")):
+        taken[k] = min(sizes[k], -(-total // (len(texts) - done)))
+        total -= taken[k]
+    return [t[:n] for t, n in zip(texts, taken)]
+
+
 def build_model(samples: dict[str, list[str]], letters_per_language: int) -> LanguageModel:
-    """Automata over most of each language's texts; the rest shows how many phrases the language usually needs."""
+    """Automata over equal shares of most of each language's texts.
+
+    Every fifth text is left out and shows how many phrases the language usually needs.
+    """
     languages = sorted(samples)
     texts = {name: [t.lower() for t in samples[name]] for name in languages}
     classes = np.where(_is_letter(), UNKNOWN, GAP).astype(np.uint16)
@@ -131,10 +144,10 @@ def build_model(samples: dict[str, list[str]], letters_per_language: int) -> Lan
     tables, starts, held, offset = [model.moves], [], [], 1
     for name in languages:
         own = texts[name]
-        rest = own[-max(1, len(own) // 5):]
-        known = own[:-len(rest)] or own
+        rest = own[::-5]
+        known = [t for k, t in enumerate(own, 1) if (len(own) - k) % 5] or own
         held.append(rest)
-        moves = suffix_automaton(model.encode([" ".join(known)])[0][:letters_per_language])
+        moves = suffix_automaton(np.concatenate(_equal_shares([model.encode([t])[0] for t in known], letters_per_language)))
         begin = np.full(3 + len(common), -offset, np.int32)
         for letter, state in moves[0].items():
             begin[letter] = -(state + offset)

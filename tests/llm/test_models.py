@@ -54,6 +54,14 @@ def test_language_of_held_out_text(spark):
     assert found[503][0] in SYLLABLES and found[None][0] == rows[0][2] and all(0 <= s <= 1 for _, s in found.values())
 
 
+def test_every_text_teaches_its_language():
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(1500)) for _ in range(64)]
+    model = build_model({"aa": texts}, 20_000)
+    needed = model.phrases(*model.encode([t[:200] for t in texts]))[0]
+    assert (needed <= 3).sum() == 51
+
+
 def test_no_labelled_language_gives_undetermined():
     assert build_model({}, 100).predict(["text", None])[0] == ["und", "und"]
 
