@@ -1,15 +1,15 @@
-"""A byte-level language model that mixes the predictions of several hashed contexts.
-
-Text is predicted bit by bit. For each of the last 0 to 5 bytes a counter, found by
-a hash of the context and the bits of the current byte so far, says how often the
-next bit was 1. The counters' predictions are combined in the logistic domain by weights
-that are learned online; which weights apply depends on the bit's place and on
-the longest context that was seen before. A last table refines the mixed prediction
-by what really happened after similar ones.
+"""A byte-level language model that mixes the predictions of several contexts.
+
+Text is predicted bit by bit. For each of the last 0 to 5 bytes the corpus tells how
+often the next bit was 1 after these bytes and the bits of the current byte so far. These
+predictions are combined in the logistic domain by weights that are learned online;
+which weights apply depends on the bit's place and on the longest context that was seen
+before. A last table refines the mixed prediction by what really happened after similar ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,15 @@ import numpy as np
 from quotelake.llm.text import Words, join_words, mix, ranges
 
 ORDERS = 6
-SLOT_BITS = 23
-#: Counters come in ranges of this many, which are summed apart.
-RANGE_BITS = 15
+#: Contexts of fewer bytes than this are so few that every task can hold the counts of all.
+SHORT = 3
+#: Bits of a byte code that tell its bytes but the last SHORT before the predicted one.
+LOCAL_BITS = 8 * (ORDERS - SHORT)
+#: The bits of a byte code that short contexts and the predicted byte take.
+SHORT_MASK = (1 << 48) - (1 << 8 * (ORDERS - SHORT + 1)) | 255
 END = 10
-_K = np.uint64(0x9E3779B97F4A7C15)
 BINS = 33
+PRIOR = 0.1
 #: Slots of each process's memory of byte costs.
 CACHE_BITS = 21
 
@@ -30,8 +33,10 @@ CACHE_BITS = 21
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every byte to predict with the five before it, as 48-bit numbers, and the offsets of the documents.
 
-    A document is its words with one space between them and an end mark, and starts
-    after end marks only, so it depends on no other.
+    The predicted byte is the lowest and the one before it the highest, so sorted numbers
+    have those with an equal context of any length together. A document is its words
+    with one space between them and an end mark, and starts after end marks only, so it
+    depends on no other.
     """
     joined, offsets, _, _ = join_words(words)
     sizes = np.diff(offsets)
@@ -39,86 +44,121 @@ def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     text = np.full(len(joined) + (lead + 1) * len(sizes), END, np.uint8)
     starts = offsets[:-1] + (lead + 1) * np.arange(len(sizes)) + lead
     text[ranges(starts, sizes)] = joined
-    code = np.zeros(len(text), np.uint64)
-    for back in range(ORDERS):
-        code[back:] |= text[:len(text) - back].astype(np.uint64) << np.uint64(8 * back)
+    code = text.astype(np.uint64)
+    for back in range(1, ORDERS):
+        code[back:] |= text[:len(text) - back].astype(np.uint64) << np.uint64(8 * (ORDERS - back))
     return code[ranges(starts, sizes + 1)], np.concatenate([[0], np.cumsum(sizes + 1)])
 
 
-def _slots(codes: np.ndarray, order: int) -> np.ndarray:
-    """Counters of a context's eight bits (bits by codes)."""
-    context = mix((((codes >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)) << np.uint64(8)) | np.uint64(order + 1))
-    byte = codes & np.uint64(255)
-    nodes = np.stack([(byte | np.uint64(256)) >> np.uint64(8 - bit) for bit in range(8)])
-    return ((context ^ (nodes * _K)) * _K >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _own(codes: np.ndarray, order: int) -> np.ndarray:
+    """The context of ``order`` bytes and the byte after it."""
+    return (codes >> np.uint64(8 * (ORDERS - order)) << np.uint64(8)) | (codes & np.uint64(255))
+
+
+def count_contexts(codes: np.ndarray, counts: np.ndarray, orders: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each order the sorted contexts with their next byte, and how often those before each occur."""
+    tables = []
+    for order in orders:
+        keys = _own(codes, order)
+        at = np.argsort(keys, kind="stable")
+        keys, sums = keys[at], np.concatenate([[0], np.cumsum(counts[at], dtype=np.int64)])
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        tables.append((keys[first], sums[np.append(first, len(keys))]))
+    return tables
+
+
+def totals(codes: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]], orders: Iterable[int]) -> np.ndarray:
+    """How often a byte followed each context that shares its first 0 to 8 bits with the code's (orders by 9 by codes)."""
+    found = []
+    for order, (keys, sums) in zip(orders, tables):
+        own, place = np.unique(_own(codes, order), return_inverse=True)
+        for free in range(8, -1, -1):
+            low = own >> np.uint64(free) << np.uint64(free)
+            found.append((sums[np.searchsorted(keys, low + np.uint64(1 << free))] - sums[np.searchsorted(keys, low)])[place])
+    return np.array(found, np.int64).reshape(-1, 9, len(codes))
+
+
+def whole_contexts(batches: Iterable[tuple[np.ndarray, ...]], least: int = 1 << 16) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join batches of sorted codes (first column) so that codes with the same last SHORT bytes stay together."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch[0])
+        if size < least:
+            continue
+        columns = [np.concatenate(c) for c in zip(*held)]
+        context = columns[0] >> np.uint64(LOCAL_BITS)
+        cut = int(np.searchsorted(context, context[-1]))
+        if cut:
+            yield tuple(c[:cut] for c in columns)
+        held, size = [tuple(c[cut:] for c in columns)], len(context) - cut
+    if size:
+        yield tuple(np.concatenate(c) for c in zip(*held))
 
 
 def _bits(codes: np.ndarray) -> np.ndarray:
     return np.stack([(codes >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]).astype(bool)
 
 
-def count_bits(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Used counters with how often a 0 and a 1 followed, from byte codes and how often each occurs.
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -15, 15)))
 
-    The longest contexts count only if the corpus has them more than once; a single case
-    says little and would crowd the counters.
-    """
-    slots, zeros, ones = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
-    for order in range(ORDERS):
-        chosen = counts > 1 if order == ORDERS - 1 else slice(None)
-        own, place = np.unique(codes[chosen] & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        n = np.bincount(place, counts[chosen], minlength=len(own))
-        for at, bit in zip(_slots(own, order), _bits(own)):
-            slots.append(at)
-            zeros.append(np.where(bit, 0, n))
-            ones.append(np.where(bit, n, 0))
-    used, place = np.unique(np.concatenate(slots), return_inverse=True)
-    return used, np.bincount(place, np.concatenate(zeros), minlength=len(used)), np.bincount(place, np.concatenate(ones), minlength=len(used))
 
+def _inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much each order speaks for the right bit (orders by bits by codes) and the weight set of each bit."""
+    right, every = counts[:, 1:], counts[:, :-1]
+    inputs = np.log((right + PRIOR) / (every - right + PRIOR)).astype(np.float32)
+    longest = ((every > 0) * np.arange(ORDERS)[:, None, None]).max(axis=0)
+    return inputs, longest * 8 + np.arange(8)[:, None]
 
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -15, 15)))
+
+def _refinement(mixed: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the refinement of each mixed prediction stands."""
+    nodes = np.stack([((codes & np.uint64(255)) | np.uint64(256)) >> np.uint64(8 - bit) for bit in range(8)]).astype(np.int64)
+    return nodes, np.rint((np.clip(mixed, -8, 8) + 8) * (BINS - 1) / 16).astype(np.int64)
 
 
 @dataclass
 class MixingModel:
-    """Predictions of all counters (0: none), the mixing weights by bit and longest known context, and the refinement."""
+    """The mixing weights by bit and longest known context, and the refinement."""
 
-    stretch: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
-    #: Codes whose cost is known, by hash, and these costs. Each process fills its own.
-    known: tuple[np.ndarray, np.ndarray] | None = None
-
-    def _inputs(self, codes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Predictions of each order (orders by bits by codes) and the weight set of each bit."""
-        inputs = np.stack([table[_slots(codes, order)] for order in range(ORDERS)]).astype(np.float32)
-        longest = ((inputs != 0) * np.arange(ORDERS)[:, None, None]).max(axis=0)
-        return inputs, longest * 8 + np.arange(8)[:, None]
-
-    def _final(self, mixed: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        nodes = np.stack([((codes & np.uint64(255)) | np.uint64(256)) >> np.uint64(8 - bit) for bit in range(8)]).astype(np.int64)
-        place = np.rint((np.clip(mixed, -8, 8) + 8) * (BINS - 1) / 16).astype(np.int64)
-        return (mixed + self.refined[nodes, place]) / 2
-
-    def cost(self, codes: np.ndarray) -> np.ndarray:
-        """Bits that each byte costs after its context."""
-        inputs, chosen = self._inputs(codes, self.stretch)
-        final = self._final(np.einsum("obn,bno->bn", inputs, self.weights[chosen]), codes)
-        return np.log2(1 + np.exp(-np.where(_bits(codes), final, -final))).sum(axis=0)
-
-
-    def cached_cost(self, codes: np.ndarray) -> np.ndarray:
-        """The same as ``cost``, remembering what was asked before: text repeats most of its byte contexts."""
-        if self.known is None:
-            self.known = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS, np.float32)
-        seen, cost = self.known
+
+    def cost(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bits that each byte costs after its context, from the ``totals`` of all orders."""
+        inputs, chosen = _inputs(counts)
+        sign = np.where(_bits(codes), 1, -1)
+        mixed = sign * np.einsum("obn,bno->bn", inputs, self.weights[chosen])
+        final = (mixed + self.refined[_refinement(mixed, codes)]) / 2
+        return np.log2(1 + np.exp(-sign * final)).sum(axis=0)
+
+
+@dataclass
+class KnownCosts:
+    """Costs of some byte codes, which are sorted."""
+
+    codes: np.ndarray
+    bits: np.ndarray
+    #: Codes that were asked for last, by hash, and their costs. Each process fills its own.
+    recent: tuple[np.ndarray, np.ndarray] | None = None
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The cost of each code, NaN for those that aren't held. Text repeats most of its byte contexts."""
+        if self.recent is None:
+            self.recent = np.full(1 << CACHE_BITS, ~np.uint64(0)), np.zeros(1 << CACHE_BITS, np.float32)
+        seen, cost = self.recent
         slot = (mix(codes) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
         out = cost[slot]
         new = np.flatnonzero(seen[slot] != codes)
         if len(new):
             fresh, place = np.unique(codes[new], return_inverse=True)
-            bits = np.concatenate([self.cost(fresh[k:k + 16384]) for k in range(0, len(fresh), 16384)])
+            at = np.searchsorted(self.codes, fresh)
+            bits = np.full(len(fresh), np.nan, np.float32)
+            held = np.flatnonzero(at < len(self.codes))
+            held = held[self.codes[at[held]] == fresh[held]]
+            bits[held] = self.bits[at[held]]
             out[new] = bits[place]
             # Of new codes that share a slot, one is remembered.
             at, chosen = np.unique(slot[new], return_index=True)
@@ -126,38 +166,29 @@ class MixingModel:
         return out
 
 
-def fit_mixing(zeros: np.ndarray, ones: np.ndarray, text: np.ndarray, batch: int = 2048, rate: float = 0.01) -> MixingModel:
+def fit_mixing(text: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray, long: np.ndarray,
+               batch: int = 2048, rate: float = 0.01) -> MixingModel:
     """Learn weights and refinement online from the byte codes of some training text, in order.
 
-    The counters hold that text too, so each byte is first taken out of the counters it is predicted from.
+    ``short`` counts the short contexts of the corpus; ``long`` has the ``totals`` of the
+    others for the sorted ``codes``, which hold all of the text's. The counts hold that text
+    too, so each byte is first taken out of the counts it is predicted from.
     """
-    prior = 0.1
-    table = np.zeros(len(zeros), np.float16)
-    used = np.flatnonzero(zeros + ones)
-    table[used] = np.log((ones[used] + prior) / (zeros[used] + prior)) + 1e-3
-    model = MixingModel(table, np.full((ORDERS * 8, ORDERS), 0.3), np.tile(np.linspace(-8, 8, BINS), (256, 1)))
+    model = MixingModel(np.full((ORDERS * 8, ORDERS), 0.3), np.tile(np.linspace(-8, 8, BINS), (256, 1)))
     seen, total = np.zeros((256, BINS)), np.zeros((256, BINS))
     for start in range(0, len(text), batch):
-        codes = text[start:start + batch]
-        bits = _bits(codes)
-        inputs = []
-        for order in range(ORDERS):
-            slots = _slots(codes, order)
-            n0, n1 = zeros[slots] - ~bits, ones[slots] - bits
-            inputs.append(np.where(n0 + n1 > 0, np.log((np.maximum(n1, 0) + prior) / (np.maximum(n0, 0) + prior)) + 1e-6, 0))
-        inputs = np.stack(inputs)
-        longest = ((inputs != 0) * np.arange(ORDERS)[:, None, None]).max(axis=0)
-        chosen = longest * 8 + np.arange(8)[:, None]
+        own = text[start:start + batch]
+        inputs, chosen = _inputs(np.concatenate([totals(own, short, range(SHORT)), long[:, :, np.searchsorted(codes, own)]]) - 1)
+        bits = _bits(own)
         mixed = np.einsum("obn,bno->bn", inputs, model.weights[chosen])
-        error = bits - _squash(mixed)
+        error = 1 - _squash(mixed)
         uses = np.maximum(np.bincount(chosen.ravel(), minlength=ORDERS * 8), 1)
         for order in range(ORDERS):
             move = np.bincount(chosen.ravel(), (error * inputs[order]).ravel(), minlength=ORDERS * 8)
             model.weights[:, order] += rate * move / np.sqrt(uses)
-        nodes = np.stack([((codes & np.uint64(255)) | np.uint64(256)) >> np.uint64(8 - bit) for bit in range(8)]).astype(np.int64)
-        place = np.rint((np.clip(mixed, -8, 8) + 8) * (BINS - 1) / 16).astype(np.int64)
-        np.add.at(total, (nodes, place), 1)
-        np.add.at(seen, (nodes, place), bits)
+        at = _refinement(np.where(bits, mixed, -mixed), own)
+        np.add.at(total, at, 1)
+        np.add.at(seen, at, bits)
     usual = _squash(np.linspace(-8, 8, BINS))
     p = (seen + 20 * usual) / (total + 20)
     model.refined = np.log(p / (1 - p))

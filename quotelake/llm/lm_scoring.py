@@ -11,13 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.context_mixing import RANGE_BITS, SLOT_BITS, MixingModel, count_bits, fit_mixing, grams
+from quotelake.llm.context_mixing import LOCAL_BITS, ORDERS, SHORT, SHORT_MASK, KnownCosts, count_contexts, fit_mixing, grams, totals, whole_contexts
 from quotelake.llm.text import LOWER, Words, pieces
 from quotelake.session import write_once
 
 WORD, GRAM = 0, 1
 #: Words that make up at least this share of all tokens go to every task: at most as many as the number says.
 MOST_SHARED = 1 << 19
+#: As many of the most frequent byte contexts go to every task with their costs.
+MOST_CODES = 1 << 21
 
 
 class _Tally:
@@ -48,54 +50,79 @@ class _Tally:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and byte contexts of the texts with their counts."""
+    """Words of the training texts and byte contexts of all texts, with their counts in training texts and in all."""
     for batch in batches:
-        tallies = (_Tally(), _Tally())
+        tallies = {(WORD, True): _Tally(), (GRAM, True): _Tally(), (GRAM, False): _Tally()}
         for piece in pieces(batch):
-            words = Words.of(piece.column("text"), fold=LOWER)
-            tallies[WORD].add(words.hashes())
-            tallies[GRAM].add(grams(words)[0])
-        for kind, tally in enumerate(tallies):
+            learned = piece.column("learned")
+            for training, chosen in ((True, learned), (False, pc.invert(learned))):
+                words = Words.of(piece.filter(chosen).column("text"), fold=LOWER)
+                tallies[GRAM, training].add(grams(words)[0])
+                if training:
+                    tallies[WORD, True].add(words.hashes())
+        for (kind, training), tally in tallies.items():
             keys, counts = tally.merge()
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind), pa.int32()), pa.array(keys.view(np.int64)), pa.array(counts)],
-                                             ["kind", "key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind), pa.int32()), pa.array(keys.view(np.int64)), pa.array(counts * training),
+                                              pa.array(counts)], ["kind", "key", "n", "uses"])
 
 
-def _counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, counts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n"))
-        slots, zeros, ones = count_bits(codes.view(np.uint64), counts)
-        bounds = np.searchsorted(slots >> RANGE_BITS, np.arange((1 << (SLOT_BITS - RANGE_BITS)) + 1))
-        parts = [k for k in range(len(bounds) - 1) if bounds[k] < bounds[k + 1]]
-        columns = [[x[bounds[k]:bounds[k + 1]].astype(kind).tobytes() for k in parts]
-                   for x, kind in ((slots & ((1 << RANGE_BITS) - 1), np.int32), (zeros, np.float32), (ones, np.float32))]
-        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["part", "slots", "zeros", "ones"])
-
-
-def _sum_part(part: pa.Table) -> pa.Table:
-    slots = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in part.column("slots")])
-    sums = [np.bincount(slots, np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in part.column(c)]), minlength=1 << RANGE_BITS)
-            for c in ("zeros", "ones")]
-    return pa.table({"part": part.column("part")[:1], **{c: pa.array([x.astype(np.float32).tobytes()], pa.binary()) for c, x in zip(("zeros", "ones"), sums)}})
-
-
-def _fit(spark: SparkSession, contexts: DataFrame, training: DataFrame, sample_documents: int, sample_characters: int) -> MixingModel:
-    """Sum the counters over all of the corpus, then learn how to mix them from a bounded sample of it."""
-    zeros, ones = (np.zeros(1 << SLOT_BITS, np.float32) for _ in range(2))
-    summed = (contexts.mapInArrow(_counters, "part int, slots binary, zeros binary, ones binary").groupBy("part")
-              .applyInArrow(_sum_part, "part int, zeros binary, ones binary"))
-    for row in write_once(spark, summed, "context-counters").toLocalIterator():
-        at = slice(row.part << RANGE_BITS, (row.part + 1) << RANGE_BITS)
-        zeros[at], ones[at] = np.frombuffer(row.zeros, np.float32), np.frombuffer(row.ones, np.float32)
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Sorted codes with their counts, and the counts of all their long contexts."""
+    columns = ([batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n", "uses")] for batch in batches)
+    for codes, n, uses in whole_contexts((key.view(np.uint64), n, uses) for key, n, uses in columns):
+        yield codes, n, uses, count_contexts(codes, n, range(SHORT, ORDERS))
+
+
+def _byte_costs(spark: SparkSession, contexts: DataFrame, training: DataFrame, sample_documents: int, sample_characters: int) -> DataFrame:
+    """What each byte of the corpus costs after its context: ``code``, its ``uses`` and ``bits``.
+
+    The counts cover all of the corpus. How to mix them is learned from a bounded sample of it.
+    """
+    few = contexts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(SHORT_MASK)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short = count_contexts(few.column("key").to_numpy().view(np.uint64), few.column("n").to_numpy(), range(SHORT))
     known = training.where("length(text) > 0")
     ids = [r[0] for r in known.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(sample_documents).collect()]
     texts = (known.where(F.col("doc_id").isin(ids)).select("doc_id", F.substring("text", 1, sample_characters).alias("text"))
              .orderBy("doc_id", "text").limit(sample_documents).collect())
-    return fit_mixing(zeros, ones, grams(Words.of(pa.array([r.text for r in texts], pa.string()), fold=LOWER))[0])
-
-
-def _score(model, shared_words):
-    """Model score of each text, what its widely used words add to the base score, and its other words."""
+    text = grams(Words.of(pa.array([r.text for r in texts], pa.string()), fold=LOWER))[0]
+    wanted = spark.sparkContext.broadcast(np.unique(text))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n, _, long in _contexts(batches):
+            codes = codes[(n > 0) & np.isin(codes, wanted.value)]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (codes, totals(codes, long, range(SHORT, ORDERS)))], ["codes", "totals"])
+
+    ordered = contexts.select("key", "n", "uses").repartition(F.shiftright("key", LOCAL_BITS)).sortWithinPartitions("key")
+    found = ordered.mapInArrow(look_up, "codes binary, totals binary").collect()
+    codes = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r.codes, np.uint64) for r in found)])
+    long = np.concatenate([np.zeros((ORDERS - SHORT, 9, 0), np.int64),
+                           *(np.frombuffer(r.totals, np.int64).reshape(ORDERS - SHORT, 9, -1) for r in found if r.codes)], axis=2)
+    order = np.argsort(codes)
+    # Where the sample cut a text, its end may be none that the corpus has.
+    model = fit_mixing(text[np.isin(text, codes)], short, codes[order], long[:, :, order])
+    shared = spark.sparkContext.broadcast((model, short))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, short = shared.value
+        for codes, _, uses, long in _contexts(batches):
+            for start in range(0, len(codes), 16384):
+                own = codes[start:start + 16384]
+                bits = model.cost(own, totals(own, short + long, range(ORDERS)))
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(uses[start:start + 16384]), pa.array(bits.astype(np.float32))],
+                                                 ["code", "uses", "bits"])
+
+    return write_once(spark, ordered.mapInArrow(price, "code long, uses long, bits float"), "byte-costs")
+
+
+def _least_uses(costs: DataFrame) -> int:
+    """At most MOST_CODES codes are used more often than this."""
+    sizes = costs.groupBy("uses").count().toPandas().sort_values("uses", ascending=False)
+    beyond = sizes["uses"][sizes["count"].cumsum() > MOST_CODES]
+    return int(beyond.iloc[0]) if len(beyond) else 0
+
+
+def _score(costs, shared_words):
+    """What the frequent bytes of each text cost and its frequent words add to the base score, and its other bytes and words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, logs = shared_words.value
@@ -108,11 +135,15 @@ def _score(model, shared_words):
                 rare = at < 0
                 known = np.concatenate([[0.0], np.cumsum(np.where(rare, 0.0, logs[at]))])[words.first]
                 rare_first = np.concatenate([[0], np.cumsum(rare)])[words.first]
+                bits = costs.value.find(codes).astype(float)
+                other = np.isnan(bits)
+                other_first = np.concatenate([[0], np.cumsum(other)])[offsets]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(words.counts().astype(np.int64)), pa.array(np.diff(offsets)),
-                     pa.array(-np.add.reduceat(model.value.cached_cost(codes).astype(float), offsets[:-1])), pa.array(np.diff(known)),
-                     pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    ["doc_id", "n_words", "n_bytes", "bits", "shared", "rare"])
+                     pa.array(np.add.reduceat(np.where(other, 0.0, bits), offsets[:-1])), pa.array(np.diff(known)),
+                     pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(hashes[rare].view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(other_first, pa.int32()), pa.array(codes[other].view(np.int64)))],
+                    ["doc_id", "n_words", "n_bytes", "bits", "shared", "rare", "codes"])
 
     return run
 
@@ -128,11 +159,12 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, samp
 
     Word and context counts cover all training rows. Only the mixing weights come from a bounded
     sample: the start of ``sample_documents`` texts. Null counts as an empty text. Without any
-    training row every byte costs 8 bits. Frequent words are looked up in every task, at
-    most MOST_SHARED of them; the others are joined.
+    training row every byte costs 8 bits. Frequent words and byte contexts are looked up in every
+    task, at most MOST_SHARED and MOST_CODES of them; the others are joined.
     """
     learned = docs.where(training)
-    counts = write_once(spark, learned.select("text").mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
+    counts = write_once(spark, docs.select("text", F.coalesce(training, F.lit(False)).alias("learned")).mapInArrow(_count, "kind int, key long, n long, uses long")
+                        .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "corpus-counts")
     words = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), "n")
     ends = learned.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -140,17 +172,25 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, samp
     least = max(1, total // MOST_SHARED)
     frequent = words.where(F.col("n") > least).toArrow()
     shared = (pd.Index(frequent.column("word").to_numpy().view(np.uint64)), np.log10(frequent.column("n").to_numpy() + 1.0))
-    model = _fit(spark, counts.where(F.col("kind") == GRAM).select("key", "n"), learned, sample_documents, sample_characters)
+    costs = _byte_costs(spark, counts.where(F.col("kind") == GRAM), learned, sample_documents, sample_characters)
+    few_uses = _least_uses(costs)
+    often = costs.where(F.col("uses") > few_uses).select("code", "bits").toArrow().sort_by("code")
+    known = KnownCosts(often.column("code").to_numpy().view(np.uint64), often.column("bits").to_numpy())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = write_once(spark, docs.select("doc_id", "text").mapInArrow(
-        _score(spark.sparkContext.broadcast(model), spark.sparkContext.broadcast(shared)),
-        f"doc_id {id_type}, n_words long, n_bytes long, bits double, shared double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "document-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") <= least), "word", "left").groupBy("row")
-            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare"), F.sum(F.col("n").isNull().cast("long")).alias("unknown")))
+        _score(spark.sparkContext.broadcast(known), spark.sparkContext.broadcast(shared)),
+        f"doc_id {id_type}, n_words long, n_bytes long, bits double, shared double, rare array<long>, codes array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "document-scores")
+    rare_words = (scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") <= least), "word", "left")
+                  .select("row", F.log10(F.coalesce("n", F.lit(0)) + 1.0).alias("rare"), F.col("n").isNull().cast("long").alias("unknown"), F.lit(0.0).alias("rare_bits")))
+    rare_codes = (scored.select("row", F.explode("codes").alias("code")).join(costs.where(F.col("uses") <= few_uses), "code")
+                  .select("row", F.lit(0.0).alias("rare"), F.lit(0).cast("long").alias("unknown"), F.col("bits").cast("double").alias("rare_bits")))
+    rare = rare_words.union(rare_codes).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("rare", "unknown", "rare_bits")))
     unit = float(np.log10(total + distinct + 1))
     tokens = F.col("n_words") + 1
-    return scored.drop("rare").join(rare, "row", "left").select(
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
+    return scored.drop("rare", "codes").join(rare, "row", "left").select(
         "doc_id", tokens.alias("n_tokens"), (tokens - F.coalesce("unknown", F.lit(0)) - int(not ends)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("shared") + F.coalesce("rare", F.lit(0.0)) + float(np.log10(ends + 1)) - tokens * unit).alias("base_score"),
-        (F.col("bits") * float(np.log10(2))).alias("score"), (-F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"))
+        (-bits * float(np.log10(2))).alias("score"), (bits / F.col("n_bytes")).alias("bits_per_byte"))

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm.context_mixing import END, SLOT_BITS, count_bits, fit_mixing, grams
+from quotelake.llm import lm_scoring
+from quotelake.llm.context_mixing import END, ORDERS, SHORT, count_contexts, fit_mixing, grams, totals, whole_contexts
 from quotelake.llm.language import build_model, fit_languages, language_column, suffix_automaton
 from quotelake.llm.lm_scoring import score_documents
 from quotelake.llm.quality_rules import learn_rules, text_counts
@@ -164,10 +165,30 @@ def test_byte_probabilities_add_up_to_one():
     codes, offsets = grams(Words.of(pa.array(["the cat and the hat", None, "the bat"]), fold=LOWER))
     assert list(np.diff(offsets)) == [20, 1, 8] and codes[20] & 255 == END
     keys, n = np.unique(codes, return_counts=True)
-    used, zero, one = count_bits(keys, n)
-    zeros, ones = np.zeros(1 << SLOT_BITS, np.float32), np.zeros(1 << SLOT_BITS, np.float32)
-    zeros[used], ones[used] = zero, one
-    model = fit_mixing(zeros, ones, codes)
+    tables = count_contexts(keys, n, range(ORDERS))
+    model = fit_mixing(codes, tables[:SHORT], keys, totals(keys, tables[SHORT:], range(SHORT, ORDERS)))
     for context in codes[:5]:
         every = (context & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-        assert (2.0 ** -model.cost(every)).sum() == pytest.approx(1, abs=1e-4)
+        assert (2.0 ** -model.cost(every, totals(every, tables, range(ORDERS)))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_no_context_reads_counts_of_another_in_a_large_corpus():
+    rng = np.random.default_rng(9)
+    codes = np.unique(rng.integers(0, 1 << 48, 2_000_000, dtype=np.uint64))
+    inside, outside = codes[::2], codes[1::2][:1000]
+    batches = ((inside[k:k + 10_000],) for k in range(0, len(inside), 10_000))
+    parts = [part for part, in whole_contexts(batches)]
+    assert np.array_equal(np.concatenate(parts), inside)
+    assert all(a[-1] >> np.uint64(24) != b[0] >> np.uint64(24) for a, b in zip(parts, parts[1:]))
+    tables = count_contexts(inside, np.ones(len(inside), np.int64), range(ORDERS))
+    new = ~np.isin(outside >> np.uint64(8), inside >> np.uint64(8))
+    assert new.sum() > 900 and not totals(outside[new], tables, range(ORDERS))[-1].any()
+    assert (totals(inside[:1000], tables, range(ORDERS))[-1] > 0).all()
+
+
+def test_joined_costs_equal_those_at_hand(spark, monkeypatch):
+    docs, training = table(spark, documents()), F.col("doc_id") % 4 != 0
+    found = by_id(score_documents(spark, docs, training), "score", "bits_per_byte")
+    monkeypatch.setattr(lm_scoring, "MOST_CODES", 100)
+    joined = by_id(score_documents(spark, docs, training), "score", "bits_per_byte")
+    assert all(joined[i] == pytest.approx(found[i], rel=1e-5) for i in found)
