@@ -158,10 +158,10 @@ def _plan(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _in_order(turns: DataFrame) -> DataFrame:
-    """The columns that matter, null roles and texts as empty ones, with each conversation in one partition."""
+def _turns(turns: DataFrame) -> DataFrame:
+    """The columns that matter, null roles and texts as empty ones."""
     return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-                        F.coalesce("text", F.lit("")).alias("text")).repartition("conv_id")
+                        F.coalesce("text", F.lit("")).alias("text"))
 
 
 def plan_repairs(spark: SparkSession, turns: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def plan_repairs(spark: SparkSession, turns: DataFrame) -> DataFrame:
     copies = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     fault = (F.when(ended == "", BLANK).when(F.col("copy") > 1, DUPLICATE)
              .when(~F.right(ended, F.lit(1)).isin(".", "!", "?"), CUT_OFF).otherwise(SOUND))
-    marked = (_in_order(turns).withColumn("copy", F.row_number().over(copies)).withColumn("fault", fault)
+    marked = (_turns(turns).repartition("conv_id").withColumn("copy", F.row_number().over(copies)).withColumn("fault", fault)
               .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), "fault"))
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal"]
     schema = T.StructType([turns.schema["conv_id"], *(T.StructField(c, T.LongType()) for c in counts), T.StructField("signature", T.StringType())])
@@ -220,7 +220,7 @@ def repair_conversations(turns: DataFrame, plans: DataFrame) -> DataFrame:
     ``text``. The rows of a conversation come one after the other, in order.
     """
     audits = plans.select("conv_id", "audit", F.lit(None).cast("long").alias("turn"), F.lit("").alias("role"), F.lit("").alias("text"))
-    rows = _in_order(turns).select("conv_id", F.lit(None).cast("string").alias("audit"), "turn", "role", "text").unionByName(audits)
+    rows = _turns(turns).select("conv_id", F.lit(None).cast("string").alias("audit"), "turn", "role", "text").unionByName(audits)
     schema = T.StructType([turns.schema["conv_id"], T.StructField("position", T.LongType()),
                            *(T.StructField(c, T.StringType()) for c in ("edit", "role", "text"))])
     return (rows.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), "turn", "role", "text")
