@@ -10,6 +10,7 @@ from quotelake.llm.decontaminate import benchmark_overlap, contaminated
 from quotelake.llm.language import fit_languages, language_column
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.lm_scoring import score_documents
+from quotelake.llm.minhash import near_duplicate_sets
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.quality_rules import first_rule, fit_quality_rules, text_statistics
 from quotelake.llm.secret_scan import PATTERNS, scan_secrets
@@ -37,6 +38,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document whose sets of 5-word shingles overlap by at least 85%; the first of a group is kept."""
+    groups = near_duplicate_sets(spark, read_table(spark, tables_dir, "documents"), shingle=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document gives to a mix of 150% of the corpus, its sources weighing 3, 1, 2 in turn."""
     return mix_sources(spark, read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)

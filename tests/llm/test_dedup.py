@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from quotelake.llm import simhash
+from quotelake.llm import minhash, simhash
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.substring_dedup import remove_copied_passages
 from tests.llm.rows import LOWER, by_id, documents, table, words
@@ -122,3 +122,32 @@ def test_too_many_fingerprints_of_one_key_are_compared_in_parts(monkeypatch):
 def test_distance_beyond_the_code_is_refused(spark):
     with pytest.raises(ValueError):
         simhash.near_duplicates(spark, table(spark, {1: "a"}), most_bits=5)
+
+
+def shingles(text, size):
+    own = words(text)
+    return {tuple(own[k:k + size]) for k in range(max(1, len(own) - size + 1))} if own else set()
+
+
+@pytest.mark.parametrize("block", [minhash.BLOCK, 300])
+def test_groups_of_shingle_sets_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    texts = documents()
+    long = texts[4].split() * 3
+    texts |= {1000 + k: " ".join(long[:k] + [f"new{k}"] + long[k + 1:]) for k in range(0, len(long), 7)}
+    sets = {i: shingles(t, 5) for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for _ in range(5):
+        for i, own in sets.items():
+            group[i] = min([group[i], *(group[j] for j, s in sets.items() if own and 100 * len(own & s) >= 85 * len(own | s))])
+    result = by_id(minhash.near_duplicate_sets(spark, table(spark, texts), shingle=5, percent=85), "n_shingles", "component_id")
+    assert result == {i: (len(sets[i]), group[i]) for i in texts}
+    assert len(set(group.values())) < len(texts) - 20
+
+
+def test_shingle_sets_with_missing_ids_repeated_rows_and_no_rows(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text), (7, text), (7, text), (9, "ONE two three four five six seven"), (None, None), (3, " ")], "doc_id int, text string")
+    found = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in minhash.near_duplicate_sets(spark, docs).collect())
+    assert found == [("3", 0, 3), ("7", 3, 7), ("7", 3, 7), ("9", 3, 7), ("None", 0, None), ("None", 3, 7)]
+    assert minhash.near_duplicate_sets(spark, docs.limit(0)).count() == 0
