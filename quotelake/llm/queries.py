@@ -12,6 +12,7 @@ from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.lm_scoring import score_documents
 from quotelake.llm.minhash import near_duplicate_sets
 from quotelake.llm.mixing import mix_sources
+from quotelake.llm.phrases import mine_phrases
 from quotelake.llm.quality_rules import first_rule, fit_quality_rules, text_statistics
 from quotelake.llm.secret_scan import PATTERNS, scan_secrets
 from quotelake.llm.simhash import near_duplicates
@@ -44,6 +45,11 @@ def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of 2 or 3 words in each language that belong together most."""
+    return mine_phrases(spark, read_table(spark, tables_dir, "documents"), longest=3, least=10, covered=50, most=2000)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document gives to a mix of 150% of the corpus, its sources weighing 3, 1, 2 in turn."""
     return mix_sources(spark, read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)
