@@ -32,7 +32,9 @@ ENDS_PIECE[list(b".,;:!?\n\v\f\r")] = True
 IN_WORD = ~ENDS_PIECE
 IN_WORD[[SAME, OVERLAP]] = False
 #: Phrases that a task sums up before it sends them on, and bytes of text whose phrases are counted together.
-FLUSH_ROWS, PART_BYTES = 3 << 20, 8 << 20
+FLUSH_ROWS, PART_BYTES = 1 << 20, 8 << 20
+#: Phrases of a language are ranked in so many shares first.
+SHARES = 64
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -231,6 +233,9 @@ def mine_phrases(spark: SparkSession, docs: DataFrame, longest: int = 3, least:
               .groupBy("lang", _joined(F.col("w"), F.col("at"), F.col("size")).alias("phrase")).agg(F.max("n").alias("longer")))
     kept = scored.join(inside, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
     totals = counted.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most).join(totals, "lang")
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    # The best of a language are among the best of its shares, so no task sees all phrases of a language.
+    first = (kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= most))
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= most).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

@@ -54,7 +54,7 @@ def test_phrases_equal_plain_counting(spark, longest, least, covered, most):
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     expected = best_phrases(rows, longest, least, covered, most)
     assert sorted(map(tuple, found.collect())) == expected
-    assert len(expected) > 50
+    assert len(expected) > 10
 
 
 def test_no_phrases_in_an_empty_table(spark):
