@@ -36,8 +36,9 @@ _BARE_NAN = r"(:\s*)NaN(?=\s*[,}\]])"
 _IDENTITY = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("datetime", T.StringType())])
 _MEASURES = T.StructType([T.StructField(key, T.VariantType()) for key in BAR_MEASURE_KEYS])
 
-# A text between braces, and a JSON string with its quotes.
+# A text between braces, parser options, and a JSON string with its quotes.
 _BRACES = r"(?s)\A\s*\{.*\}\s*\z"
+_STRICT = {"allowSingleQuotes": "false"}
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
@@ -62,14 +63,21 @@ def _has_infinity(text: Column) -> Column:
     return F.when(text.contains("INF") | text.contains("Infinity"), outside_strings.rlike("INF|Infinity")).otherwise(False)
 
 
+def _closes_brackets(text: Column) -> Column:
+    """True if the text, set in brackets, ends them early. As a field of an object, such a text can't be followed by another field."""
+    as_field = F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"end":1}')), "end int", _STRICT)
+    return F.when(text.contains("]"), F.coalesce(as_field["end"] != 1, F.lit(True))).otherwise(False)
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """The text as a struct if all of it is one JSON object, else null.
 
     The parser stops after the first value of a text. In brackets the text must be a
     valid array up to its end, and that array must hold one element.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(text.rlike(_BRACES) & ~_has_infinity(text), bind(items, lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
+    whole = text.rlike(_BRACES) & ~_has_infinity(text) & ~_closes_brackets(text)
+    return F.when(whole, bind(items, lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))))
 
 
 def decode(value: Column, schema: T.StructType = BAR_MESSAGE_SCHEMA) -> Column:

@@ -22,12 +22,18 @@ SUPPORTED_PROVIDERS = ("quotes_v1",)
 RUN_DEFAULTS = {"period": "1d", "interval": "60m", "batch_size": 50}
 
 
+def with_defaults(runs: DataFrame) -> DataFrame:
+    """Fill parameters that runs leave out."""
+    return runs.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in RUN_DEFAULTS.items()})
+
+
 def universe_entries(runs: DataFrame, page_symbols: DataFrame) -> DataFrame:
     """One row per universe entry: run attributes, ``pos`` (0-based) and ``symbol``.
 
     Explicit lists keep list order, pages keep row order; repeats, case
-    variants and null page cells are kept.
+    variants and null page cells are kept. Parameters that a run leaves out take their defaults.
     """
+    runs = with_defaults(runs)
     explicit = (runs.where(F.col("use_explicit"))
                 .select(*RUN_COLUMNS, F.posexplode("symbols").alias("pos", "symbol")))
     paged = (runs.where(~F.col("use_explicit"))
@@ -64,12 +70,19 @@ def chunk_requests(chunks: DataFrame) -> DataFrame:
 
 
 def chunk_heads(chunks: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The first symbol of each chunk, which labels a flat (one-symbol) response."""
+    """The first symbol of each chunk, which labels a flat response."""
     extra = extra or []
     return (chunks.where(F.col("rank") == F.col("chunk_id") * F.col("batch_size"))
             .select("run_id", "chunk_id", *extra, F.col("symbol").alias("head_symbol")))
 
 
+def only_symbols(chunks: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The symbol of each chunk that has just one. A flat response to such a chunk is about it."""
+    extra = extra or []
+    return (chunks.groupBy("run_id", "chunk_id", *extra).agg(F.count("*").alias("_n"), F.max("symbol").alias("head_symbol"))
+            .where("_n = 1").drop("_n"))
+
+
 def supported_runs(runs: DataFrame) -> DataFrame:
     """Runs whose provider this library supports."""
     return runs.where(F.col("api_name").isin(*SUPPORTED_PROVIDERS))

@@ -3,8 +3,7 @@ cleaning, reshaping and the simple per-row audits.
 
 Vendor rows come in two shapes.  A wide response (several symbols requested)
 carries a ``symbol`` per row; a flat response (one symbol requested) carries
-none and belongs to the first symbol of its chunk.  Only flat rows need the
-first symbol of their chunk.
+none and belongs to the only symbol of its chunk.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.measures import any_present, present
 from quotelake.functions.timefmt import epoch_seconds, in_lookback, iso_seconds_utc
-from quotelake.operators.universe import chunk_heads
+from quotelake.operators.universe import chunk_heads, only_symbols
 from quotelake.schemas import MEASURES
 
 VENDOR_COLUMNS = ["fetch_id", "run_id", "chunk_id", "symbol", "bar_ts", *MEASURES]
@@ -25,12 +24,21 @@ def is_flat() -> F.Column:
 
 
 def resolve_symbols(vendor: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Every vendor row with its symbol resolved; flat rows take their chunk's first symbol.
+    """Every vendor row with its symbol resolved; flat rows take their chunk's only symbol.
 
-    A flat row whose chunk is unknown keeps a null symbol. One scan: the join with the
-    chunks' first symbols matches flat rows only.
+    A flat row keeps a null symbol if its chunk is unknown or has several.
     """
-    heads = chunk_heads(chunks).withColumn("_flat", F.lit(True))
+    return _label_flat_rows(vendor, only_symbols(chunks))
+
+
+def tag_symbols(vendor: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Every vendor row, flat ones labelled with the first symbol of their chunk."""
+    return _label_flat_rows(vendor, chunk_heads(chunks))
+
+
+def _label_flat_rows(vendor: DataFrame, labels: DataFrame) -> DataFrame:
+    """One scan: the join with the chunks' labels matches flat rows only."""
+    heads = labels.withColumn("_flat", F.lit(True))
     return (vendor.withColumn("_flat", is_flat()).join(heads, ["run_id", "chunk_id", "_flat"], "left")
             .withColumn("symbol", F.when(F.col("_flat"), F.col("head_symbol")).otherwise(F.col("symbol")))
             .select(*vendor.columns))
@@ -41,12 +49,12 @@ def requested_rows(vendor: DataFrame, chunks: DataFrame, carry: list[str] | None
 
     ``carry`` names chunk columns (run attributes) to attach to each row. Wide
     rows match on (run_id, chunk_id, symbol), flat rows on (run_id, chunk_id)
-    and take the chunk's first symbol; both matches are one join over one
+    and take the chunk's only symbol; both matches are one join over one
     scan. Repeats and empty rows stay.
     """
     carry = carry or []
     asked = (chunks.select("run_id", "chunk_id", F.lit(False).alias("_flat"), F.col("symbol").alias("_answer"), "symbol", *carry)
-             .unionByName(chunk_heads(chunks, carry).select("run_id", "chunk_id", F.lit(True).alias("_flat"), F.lit("").alias("_answer"),
+             .unionByName(only_symbols(chunks, carry).select("run_id", "chunk_id", F.lit(True).alias("_flat"), F.lit("").alias("_answer"),
                                                             F.col("head_symbol").alias("symbol"), *carry)))
     answers = vendor.withColumn("_flat", is_flat()).withColumn("_answer", F.when(F.col("_flat"), "").otherwise(F.col("symbol"))).drop("symbol")
     return answers.join(asked, ["run_id", "chunk_id", "_flat", "_answer"]).select(*vendor.columns, *carry)

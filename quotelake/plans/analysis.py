@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.bars import latest_trades
 from quotelake.operators.messages import BAR_TOPICS, keyed_observations, latest_observations, of_topics
-from quotelake.operators.pages import html_table_extract
+from quotelake.operators.pages import html_table_extract, page_symbols
+from quotelake.operators.universe import RUN_DEFAULTS
 from quotelake.session import job_folder, use_utc
 from quotelake.sources.tables import read_table
 from quotelake.streaming.lake import read_since, write_by_date
@@ -80,26 +81,62 @@ def trades_with_known_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("best.close") != 0, F.col("price") / F.col("best.close")).alias("ratio")))
 
 
+def _daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gain of each symbol's last close of a day over that of the day before it that has one (``since``)."""
+    closes = (latest_observations(_observations(spark, tables_dir), count=False).where("close > 0")
+              .groupBy("symbol", F.to_date("bar_ts").alias("day")).agg(F.max_by("close", "bar_ts").alias("close")))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    return (closes.withColumn("gain", F.col("close") / F.lag("close").over(by_day) - 1).withColumn("since", F.lag("day").over(by_day))
+            .where("gain is not null").select("symbol", "day", "since", "gain"))
+
+
 def list_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted daily return of each constituents list, over the members that have one that day."""
     weight = F.regexp_extract(F.col("cells")["Weight"], r"^(\d+(?:\.\d+)?|\.\d+)%$", 1)
     members = (html_table_extract(read_table(spark, tables_dir, "index_pages"))
                .select("page_id", "row_no", F.col("cells")["Symbol"].alias("symbol"), weight.alias("weight")).where("symbol <> '' and weight <> ''")
                .groupBy("page_id", "symbol").agg(F.min_by(F.col("weight").cast("double"), "row_no").alias("weight")))
-    closes = (latest_observations(_observations(spark, tables_dir), count=False).where("close > 0")
-              .groupBy("symbol", F.to_date("bar_ts").alias("day")).agg(F.max_by("close", "bar_ts").alias("close")))
-    last = F.lag("close").over(Window.partitionBy("symbol").orderBy("day"))
-    returns = closes.withColumn("gain", F.col("close") / last - 1).where("gain is not null")
     total = F.sum("weight")
-    return (members.join(returns, "symbol").groupBy("page_id", "day")
+    return (members.join(_daily_returns(spark, tables_dir), "symbol").groupBy("page_id", "day")
             .agg(F.count("*").alias("members"), F.when(total != 0, F.sum(F.col("weight") * F.col("gain")) / total).alias("weighted_return")))
 
 
-def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars that never landed for listed symbols, as ranges of consecutive market times.
+def return_correlations(spark: SparkSession, tables_dir: str, least_days: int = 3, blocks: int = 16) -> DataFrame:
+    """Correlation of the daily returns of every pair of symbols, over the days that both have one from the same earlier day.
+
+    Pairs share few days, so one side of the join is dealt into blocks to spread each day over many tasks.
+    """
+    returns = _daily_returns(spark, tables_dir)
+    a = returns.select(F.col("symbol").alias("symbol_a"), "day", "since", F.col("gain").alias("x"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    b = returns.select(F.col("symbol").alias("symbol_b"), "day", "since", F.col("gain").alias("y"), F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block"))
+    pairs = a.join(b, ["day", "since", "block"]).where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("days"), F.corr("x", "y").alias("r"), ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"))
+    # Rounding can carry a full correlation past 1.
+    return (pairs.where((F.col("days") >= least_days) & F.col("vary"))
+            .select("symbol_a", "symbol_b", "days", F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)).alias("correlation")))
+
 
-    Market times are numbered. Within a day a symbol's gaps lie between its landed numbers; gaps
-    that touch across days are then joined. No row is made per missing bar.
+def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each symbol was a member of each constituents list, from the pages fetched over time.
+
+    Pages of one address, without its query, are snapshots of one list. A page without
+    symbols says nothing about members.
+    """
+    pages = read_table(spark, tables_dir, "index_pages")
+    symbols = page_symbols(pages).where("symbol <> ''").select("page_id", "symbol").distinct()
+    taken = (pages.join(symbols, "page_id", "left_semi").groupBy(F.regexp_extract("url", "^[^?#]*", 0).alias("list"), "fetched_at")
+             .agg(F.max("page_id").alias("page_id")))
+    by_time = Window.partitionBy("list").orderBy("fetched_at")
+    snapshots = taken.withColumn("n", F.row_number().over(by_time)).withColumn("next_at", F.lead("fetched_at").over(by_time))
+    own = F.col("n") - F.row_number().over(Window.partitionBy("list", "symbol").orderBy("n"))
+    return (snapshots.join(symbols, "page_id").withColumn("stay", own).groupBy("list", "symbol", "stay")
+            .agg(F.min("fetched_at").alias("member_from"), F.max_by("next_at", "n").alias("member_to"), F.count("*").alias("snapshots")).drop("stay"))
+
+
+def _daily_gaps(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Market times by number, and the ranges of numbers that each listed symbol lacks per day.
+
+    Within a day a symbol's gaps lie between its landed numbers, so no row is made per missing bar.
     """
     listings = read_table(spark, tables_dir, "listings").select("symbol", "listed_on", "delisted_on")
     landed = (latest_observations(_observations(spark, tables_dir), count=False).select("symbol", "bar_ts")
@@ -112,7 +149,25 @@ def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     have = landed.join(times, "bar_ts").groupBy("symbol", "day").agg(F.collect_list("n").alias("have"))
     marks = F.array_sort(F.concat(F.array(F.col("first") - 1, F.col("last") + 1), F.coalesce("have", F.array().cast("array<int>"))))
     between = F.transform(F.slice("marks", F.lit(1), F.size("marks") - 1), lambda low, i: F.struct((low + 1).alias("low"), (F.get("marks", i + 1) - 1).alias("high")))
-    gaps = due.join(have, ["symbol", "day"], "left").withColumn("marks", marks).select("symbol", F.inline(between)).where("low <= high")
+    return times, due.join(have, ["symbol", "day"], "left").withColumn("marks", marks).select("symbol", "day", F.inline(between)).where("low <= high")
+
+
+def refetch_requests(spark: SparkSession, tables_dir: str, batch_size: int = RUN_DEFAULTS["batch_size"]) -> DataFrame:
+    """Provider requests that fetch every missing bar: one day and up to ``batch_size`` symbols each."""
+    times, gaps = _daily_gaps(spark, tables_dir)
+    lacking = gaps.groupBy("day", "symbol").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum(F.col("high") - F.col("low") + 1).alias("missing"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy("symbol")) - 1
+    requests = (lacking.withColumn("request_no", F.floor(place / batch_size).cast("int")).groupBy("day", "request_no")
+                .agg(F.array_sort(F.collect_list("symbol")).alias("symbols"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("missing").alias("missing")))
+    return (requests.join(times.select(F.col("n").alias("low"), F.col("bar_ts").alias("from_ts")), "low")
+            .join(times.select(F.col("n").alias("high"), F.col("bar_ts").alias("to_ts")), "high")
+            .select("day", "request_no", "symbols", "from_ts", "to_ts", "missing"))
+
+
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars that never landed for listed symbols, as ranges of consecutive market times."""
+    times, gaps = _daily_gaps(spark, tables_dir)
+    # Gaps that touch across days are joined.
     by_time = Window.partitionBy("symbol").orderBy("low")
     new = F.coalesce(F.lag("high").over(by_time) + 1 != F.col("low"), F.lit(True)).cast("int")
     joined = (gaps.withColumn("new", new).withColumn("gap", F.sum("new").over(by_time)).groupBy("symbol", "gap")

@@ -26,7 +26,7 @@ from quotelake.sources.topics import Transport, publish, stream_topics
 from quotelake.streaming.jobs import LakeStream, bar_lake_stream, tick_lake_stream
 from quotelake.streaming.lake import read_lake, read_lake_formats, read_status
 from quotelake.streaming.stateful import (
-    FirstArrivals, LatestBarsTable, LiveBars, TypedLanding, UpdateLog, drain_aggregation, drain_into,
+    FirstArrivals, LandingLags, LatestBarsTable, LiveBars, QuietSymbols, TypedLanding, UpdateLog, drain_aggregation, drain_into,
     stream_parquet_table, tick_bars_stream, topic_counts_stream)
 
 LANDED_TOPIC = "bars-landed"
@@ -277,6 +277,24 @@ def latest_bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.result()
 
 
+def landing_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from a bar's end to its first landing, per topic and hour, from the bar topics read as a stream."""
+    use_utc(spark)
+    work = job_folder(spark, "landing-lags")
+    job = LandingLags(spark, f"{work}/tables")
+    drain_into(stream_topics(spark, table_topics(tables_dir), BAR_TOPICS), job, f"{work}/checkpoint")
+    return job.result()
+
+
+def quiet_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed symbols that went silent for a whole feed day, from the tick feed read as a stream."""
+    use_utc(spark)
+    work = job_folder(spark, "quiet-symbols")
+    job = QuietSymbols(spark, f"{work}/tables", read_table(spark, tables_dir, "listings"))
+    drain_into(stream_parquet_table(spark, table_path(tables_dir, "ticks")), job, f"{work}/checkpoint")
+    return job.result()
+
+
 def topic_hourly_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and bytes per topic and broker hour from all topics read as a stream."""
     use_utc(spark)

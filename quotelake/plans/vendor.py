@@ -88,7 +88,7 @@ def non_empty_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tagged_flat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat responses labelled with their chunk's first symbol; empty rows kept."""
     flat = _vendor(spark, tables_dir).where(vendor.is_flat())
-    return vendor.resolve_symbols(flat, run_chunks(spark, tables_dir)).select(*OUT)
+    return vendor.tag_symbols(flat, run_chunks(spark, tables_dir)).select(*OUT)
 
 
 def union_of_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def union_of_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = _vendor(spark, tables_dir)
     cols = ["fetch_id", "symbol", "bar_ts", *MEASURES]
     wide = vendor.drop_empty_bars(v.where(~vendor.is_flat())).select(*cols)
-    flat = (vendor.resolve_symbols(v.where(vendor.is_flat()), run_chunks(spark, tables_dir))
+    flat = (vendor.tag_symbols(v.where(vendor.is_flat()), run_chunks(spark, tables_dir))
             .select(*cols).withColumn("source_shape", F.lit("flat")))
     return wide.unionByName(flat, allowMissingColumns=True)
 

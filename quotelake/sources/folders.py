@@ -16,12 +16,6 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(folder)] if store.exists(folder) else []
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller made itself."""
-    store, folder = _store(spark, path)
-    store.delete(folder, True)
-
-
 def make_until_exit(spark: SparkSession, path: str) -> str:
     """Make a folder that goes away when the session's JVM ends."""
     store, folder = _store(spark, path)

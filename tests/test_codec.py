@@ -20,6 +20,7 @@ DECODE_CASES = [
     (b'{"open": 1, "symbol": "A"}', {"symbol": "A"}),
     (b'{"symbol": "A", "extra": 2}', {"symbol": "A"}),
     (b'{"Open": {"a": 1}}', {"Open": '{"a":1}'}),
+    (b' {"Open": [1, {"a": "]"}], "symbol": "A]"} ', {"Open": '[1,{"a":"]"}]', "symbol": "A]"}),
     (b'{"ping": "x"}', {}),
     (b'{"Open": 1, "symbol":', {}),
     (b'[{"symbol": "A"}]', {}),
@@ -169,7 +170,9 @@ def test_max_period_keeps_all_and_unknown_ones_raise(spark):
 
 # Made-up messages: what decodes to nulls must also be quarantined as no object.
 NOT_OBJECTS = ["{'symbol':'A'}", '{"symbol":"A"} junk', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"},{"symbol":"B"}', '{"symbol":"A","Open":Infinity}',
-               '{"symbol":"A","Open":-INF}', '[{"symbol":"A"}]', '{"symbol":"A"', "null", "5", "nope", "[]", "{symbol:1}"]
+               '{"symbol":"A","Open":-INF}', '[{"symbol":"A"}]', '{"symbol":"A"', "null", "5", "nope", "[]", "{symbol:1}",
+               '{"symbol":"A"}] junk {}', '{"symbol":"A"}]}', '{"symbol":"A"}],[{}', '{"symbol":"A"},"end":1,"x":{}', '{"symbol":"A"},"end":1}]{}', '{"symbol":"A"}}',
+               '{"symbol":"A"}],"end":1,"x":[{}']
 
 
 @pytest.mark.parametrize("text", NOT_OBJECTS)

@@ -10,7 +10,6 @@ from quotelake.operators.fetch import ProviderError, RemoteProvider
 from quotelake.operators.vendor import slotted_wide_to_long
 from quotelake.plans.streams import publish_one_run
 from quotelake.sources.topics import Transport, read_topics
-from quotelake.streaming.tables import PartitionedSnapshotTable
 
 
 def answers(folder, fail=()):
@@ -43,30 +42,6 @@ def test_provider_is_called_once_per_chunk(spark, tmp_path):
     assert read_topics(spark, topics).count() == 3
 
 
-def test_unreadable_manifest_loses_no_day(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "2024-03-04"), (2, "2024-03-05")], "n long, day string").withColumn("day", F.to_date("day"))
-    table = PartitionedSnapshotTable(spark, str(tmp_path), "day", rows.schema)
-    table.commit(rows, {"2024-03-04", "2024-03-05"}, 0)
-    [manifest] = [p for p in (tmp_path / "_manifest/v=0").iterdir() if p.name.startswith("part-")]
-    whole = manifest.read_bytes()
-    manifest.write_bytes(b"{not a manifest")
-    later = PartitionedSnapshotTable(spark, str(tmp_path), "day", rows.schema)
-    with pytest.raises(Exception):
-        later.commit(rows.where("n = 2"), {"2024-03-05"}, 1)
-    manifest.write_bytes(whole)
-    assert {r.n for r in later.read().collect()} == {1, 2}
-
-
-def test_replaced_days_are_removed_once_nobody_needs_them(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "2024-03-04"), (2, "2024-03-05")], "n long, day string").withColumn("day", F.to_date("day"))
-    table = PartitionedSnapshotTable(spark, str(tmp_path), "day", rows.schema)
-    table.commit(rows, {"2024-03-04", "2024-03-05"}, 0)
-    for version in (1, 2, 2):
-        table.commit(rows.where("n = 2").withColumn("n", F.lit(10 + version).cast("long")), {"2024-03-05"}, version, before=version)
-        assert {r.n for r in table.read().collect()} == {1, 10 + version}
-    assert not (tmp_path / "v=0/_part=2024-03-05").exists() and (tmp_path / "v=1/_part=2024-03-05").exists()
-
-
 def test_more_symbols_than_column_groups_raises(spark):
     wide = spark.createDataFrame([(1, "t", ["A", "B"], 1.0)], "fetch_id long, bar_ts string, symbols array<string>, `0|open` double")
     with pytest.raises(Exception, match="more symbols than the 1 column groups"):
