@@ -9,7 +9,7 @@ before. A last table refines the mixed prediction by what really happened after
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,15 +67,15 @@ def count_contexts(codes: np.ndarray, counts: np.ndarray, orders: Iterable[int])
     return tables
 
 
-def totals(codes: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]], orders: Iterable[int]) -> np.ndarray:
+def totals(codes: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]], orders: Sequence[int]) -> np.ndarray:
     """How often a byte followed each context that shares its first 0 to 8 bits with the code's (orders by 9 by codes)."""
-    found = []
-    for order, (keys, sums) in zip(orders, tables):
+    out = np.zeros((len(orders), 9, len(codes)), np.int64)
+    for level, order, (keys, sums) in zip(out, orders, tables):
         own, place = np.unique(_own(codes, order), return_inverse=True)
         for free in range(8, -1, -1):
             low = own >> np.uint64(free) << np.uint64(free)
-            found.append((sums[np.searchsorted(keys, low + np.uint64(1 << free))] - sums[np.searchsorted(keys, low)])[place])
-    return np.array(found, np.int64).reshape(-1, 9, len(codes))
+            level[8 - free] = (sums[np.searchsorted(keys, low + np.uint64(1 << free))] - sums[np.searchsorted(keys, low)])[place]
+    return out
 
 
 def whole_contexts(batches: Iterable[tuple[np.ndarray, ...]], least: int = 1 << 16) -> Iterator[tuple[np.ndarray, ...]]:
@@ -166,31 +166,47 @@ class KnownCosts:
         return out
 
 
-def fit_mixing(text: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray, long: np.ndarray,
-               batch: int = 2048, rate: float = 0.01) -> MixingModel:
-    """Learn weights and refinement online from the byte codes of some training text, in order.
+class Lesson:
+    """Learns mixing weights and refinement online from byte codes with their numbers of occurrences.
 
-    ``short`` counts the short contexts of the corpus; ``long`` has the ``totals`` of the
-    others for the sorted ``codes``, which hold all of the text's. The counts hold that text
-    too, so each byte is first taken out of the counts it is predicted from.
+    The counts that predict a code hold its own occurrences too, so one is taken out first.
+    Each weight's steps shrink with what it has moved before, so a frequent context can't upset it.
     """
-    model = MixingModel(np.full((ORDERS * 8, ORDERS), 0.3), np.tile(np.linspace(-8, 8, BINS), (256, 1)))
-    seen, total = np.zeros((256, BINS)), np.zeros((256, BINS))
-    for start in range(0, len(text), batch):
-        own = text[start:start + batch]
-        inputs, chosen = _inputs(np.concatenate([totals(own, short, range(SHORT)), long[:, :, np.searchsorted(codes, own)]]) - 1)
-        bits = _bits(own)
-        mixed = np.einsum("obn,bno->bn", inputs, model.weights[chosen])
-        error = 1 - _squash(mixed)
-        uses = np.maximum(np.bincount(chosen.ravel(), minlength=ORDERS * 8), 1)
-        for order in range(ORDERS):
-            move = np.bincount(chosen.ravel(), (error * inputs[order]).ravel(), minlength=ORDERS * 8)
-            model.weights[:, order] += rate * move / np.sqrt(uses)
-        at = _refinement(np.where(bits, mixed, -mixed), own)
-        np.add.at(total, at, 1)
-        np.add.at(seen, at, bits)
+
+    def __init__(self, rate: float = 0.02):
+        self.rate, self.mass = rate, 0.0
+        self.weights, self.moved = np.full((ORDERS * 8, ORDERS), 0.3), np.zeros((ORDERS * 8, ORDERS))
+        self.seen, self.total = np.zeros((256, BINS)), np.zeros((256, BINS))
+
+    def learn(self, codes: np.ndarray, counts: np.ndarray, times: np.ndarray, batch: int = 2048) -> None:
+        """Learn from the ``totals`` of codes that occur ``times`` in the text, in an order that mixes all contexts."""
+        order = np.argsort(mix(codes))
+        for start in range(0, len(order), batch):
+            at = order[start:start + batch]
+            own, weight = codes[at], times[at].astype(float)
+            inputs, chosen = _inputs(counts[:, :, at] - 1)
+            bits = _bits(own)
+            mixed = np.einsum("obn,bno->bn", inputs, self.weights[chosen])
+            error = (1 - _squash(mixed)) * weight
+            for k in range(ORDERS):
+                pull = np.bincount(chosen.ravel(), (error * inputs[k]).ravel(), minlength=ORDERS * 8)
+                self.moved[:, k] += pull ** 2
+                self.weights[:, k] += self.rate * pull / np.sqrt(self.moved[:, k] + 1e-9)
+            place = _refinement(np.where(bits, mixed, -mixed), own)
+            each = np.broadcast_to(weight, bits.shape)
+            np.add.at(self.total, place, each)
+            np.add.at(self.seen, place, each * bits)
+            self.mass += weight.sum()
+
+    def state(self) -> np.ndarray:
+        """What has been learned, so that the states of several lessons can be added."""
+        return np.concatenate([[self.mass], (self.weights * self.mass).ravel(), self.seen.ravel(), self.total.ravel()])
+
+
+def mixing_model(state: np.ndarray) -> MixingModel:
+    """The model of a sum of lessons: their weights averaged by the text each saw, and the refinement over all of it."""
+    mass, weights, seen, total = np.split(state, np.cumsum([1, ORDERS * 8 * ORDERS, 256 * BINS]))
     usual = _squash(np.linspace(-8, 8, BINS))
-    p = (seen + 20 * usual) / (total + 20)
-    model.refined = np.log(p / (1 - p))
-    model.weights = model.weights.astype(np.float32)
-    return model
+    p = (seen.reshape(256, BINS) + 20 * usual) / (total.reshape(256, BINS) + 20)
+    weights = weights.reshape(ORDERS * 8, ORDERS) / mass[0] if mass[0] else np.full((ORDERS * 8, ORDERS), 0.3)
+    return MixingModel(weights.astype(np.float32), np.log(p / (1 - p)))

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.context_mixing import LOCAL_BITS, ORDERS, SHORT, SHORT_MASK, KnownCosts, count_contexts, fit_mixing, grams, totals, whole_contexts
+from quotelake.llm.context_mixing import (
+    LOCAL_BITS, ORDERS, SHORT, SHORT_MASK, KnownCosts, Lesson, count_contexts, grams, mixing_model, totals, whole_contexts)
 from quotelake.llm.text import LOWER, Words, pieces
 from quotelake.session import write_once
 
@@ -20,6 +21,10 @@ WORD, GRAM = 0, 1
 MOST_SHARED = 1 << 19
 #: As many of the most frequent byte contexts go to every task with their costs.
 MOST_CODES = 1 << 21
+#: Text whose counts a task merges before it sends them on.
+COUNTED_BYTES = 12 << 20
+#: Byte contexts that are priced at a time.
+STEP = 1 << 14
 
 
 class _Tally:
@@ -51,9 +56,9 @@ class _Tally:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of the training texts and byte contexts of all texts, with their counts in training texts and in all."""
-    for batch in batches:
+    for part in (part for batch in batches for part in pieces(batch, limit=COUNTED_BYTES)):
         tallies = {(WORD, True): _Tally(), (GRAM, True): _Tally(), (GRAM, False): _Tally()}
-        for piece in pieces(batch):
+        for piece in pieces(part):
             learned = piece.column("learned")
             for training, chosen in ((True, learned), (False, pc.invert(learned))):
                 words = Words.of(piece.filter(chosen).column("text"), fold=LOWER)
@@ -73,42 +78,35 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield codes, n, uses, count_contexts(codes, n, range(SHORT, ORDERS))
 
 
-def _byte_costs(spark: SparkSession, contexts: DataFrame, training: DataFrame, sample_documents: int, sample_characters: int) -> DataFrame:
+def _byte_costs(spark: SparkSession, contexts: DataFrame) -> DataFrame:
     """What each byte of the corpus costs after its context: ``code``, its ``uses`` and ``bits``.
 
-    The counts cover all of the corpus. How to mix them is learned from a bounded sample of it.
+    How to mix the counts is learned from every byte of the training texts: each task
+    learns from the contexts it holds, and the weights are averaged.
     """
     few = contexts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(SHORT_MASK)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    short = count_contexts(few.column("key").to_numpy().view(np.uint64), few.column("n").to_numpy(), range(SHORT))
-    known = training.where("length(text) > 0")
-    ids = [r[0] for r in known.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(sample_documents).collect()]
-    texts = (known.where(F.col("doc_id").isin(ids)).select("doc_id", F.substring("text", 1, sample_characters).alias("text"))
-             .orderBy("doc_id", "text").limit(sample_documents).collect())
-    text = grams(Words.of(pa.array([r.text for r in texts], pa.string()), fold=LOWER))[0]
-    wanted = spark.sparkContext.broadcast(np.unique(text))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = spark.sparkContext.broadcast(count_contexts(few.column("key").to_numpy().view(np.uint64), few.column("n").to_numpy(), range(SHORT)))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lesson = Lesson()
         for codes, n, _, long in _contexts(batches):
-            codes = codes[(n > 0) & np.isin(codes, wanted.value)]
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (codes, totals(codes, long, range(SHORT, ORDERS)))], ["codes", "totals"])
+            known = np.flatnonzero(n)
+            for start in range(0, len(known), STEP):
+                own = known[start:start + STEP]
+                lesson.learn(codes[own], totals(codes[own], counted.value + long, range(ORDERS)), n[own])
+        yield pa.RecordBatch.from_arrays([pa.array([lesson.state().tobytes()], pa.binary())], ["state"])
 
     ordered = contexts.select("key", "n", "uses").repartition(F.shiftright("key", LOCAL_BITS)).sortWithinPartitions("key")
-    found = ordered.mapInArrow(look_up, "codes binary, totals binary").collect()
-    codes = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r.codes, np.uint64) for r in found)])
-    long = np.concatenate([np.zeros((ORDERS - SHORT, 9, 0), np.int64),
-                           *(np.frombuffer(r.totals, np.int64).reshape(ORDERS - SHORT, 9, -1) for r in found if r.codes)], axis=2)
-    order = np.argsort(codes)
-    # Where the sample cut a text, its end may be none that the corpus has.
-    model = fit_mixing(text[np.isin(text, codes)], short, codes[order], long[:, :, order])
-    shared = spark.sparkContext.broadcast((model, short))
+    # One small state per task.
+    model = mixing_model(sum((np.frombuffer(r.state) for r in ordered.mapInArrow(learn, "state binary").toLocalIterator()), Lesson().state()))
+    learned = spark.sparkContext.broadcast(model)
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, short = shared.value
         for codes, _, uses, long in _contexts(batches):
-            for start in range(0, len(codes), 16384):
-                own = codes[start:start + 16384]
-                bits = model.cost(own, totals(own, short + long, range(ORDERS)))
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(uses[start:start + 16384]), pa.array(bits.astype(np.float32))],
+            for start in range(0, len(codes), STEP):
+                own = codes[start:start + STEP]
+                bits = learned.value.cost(own, totals(own, counted.value + long, range(ORDERS)))
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(uses[start:start + STEP]), pa.array(bits.astype(np.float32))],
                                                  ["code", "uses", "bits"])
 
     return write_once(spark, ordered.mapInArrow(price, "code long, uses long, bits float"), "byte-costs")
@@ -148,7 +146,7 @@ def _score(costs, shared_words):
     return run
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, training: Column, sample_documents: int = 256, sample_characters: int = 4000) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of each text under context mixing and under word frequencies alone.
 
     ``training`` says which rows of ``docs`` the models learn from. Text counts as its words
@@ -157,9 +155,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, samp
     ``train_tokens``; ``base_score``, from the words' frequencies with one added to each count;
     ``score``, from the context-mixing model; and ``bits_per_byte`` of that.
 
-    Word and context counts cover all training rows. Only the mixing weights come from a bounded
-    sample: the start of ``sample_documents`` texts. Null counts as an empty text. Without any
-    training row every byte costs 8 bits. Frequent words and byte contexts are looked up in every
+    Counts and mixing weights cover all training rows, repeated ones too. Null counts as an empty text.
+    Without any training row no byte is likelier than another. An empty table gives an empty one. Frequent words and byte contexts are looked up in every
     task, at most MOST_SHARED and MOST_CODES of them; the others are joined.
     """
     learned = docs.where(training)
@@ -171,8 +168,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column, samp
     total, distinct = total + ends, distinct + (ends > 0)
     least = max(1, total // MOST_SHARED)
     frequent = words.where(F.col("n") > least).toArrow()
-    shared = (pd.Index(frequent.column("word").to_numpy().view(np.uint64)), np.log10(frequent.column("n").to_numpy() + 1.0))
-    costs = _byte_costs(spark, counts.where(F.col("kind") == GRAM), learned, sample_documents, sample_characters)
+    shared = (pd.Index(frequent.column("word").to_numpy().view(np.uint64)), np.append(np.log10(frequent.column("n").to_numpy() + 1.0), 0.0))
+    costs = _byte_costs(spark, counts.where(F.col("kind") == GRAM))
     few_uses = _least_uses(costs)
     often = costs.where(F.col("uses") > few_uses).select("code", "bits").toArrow().sort_by("code")
     known = KnownCosts(often.column("code").to_numpy().view(np.uint64), often.column("bits").to_numpy())

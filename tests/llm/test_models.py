@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import lm_scoring
-from quotelake.llm.context_mixing import END, ORDERS, SHORT, count_contexts, fit_mixing, grams, totals, whole_contexts
+from quotelake.llm.context_mixing import END, ORDERS, Lesson, count_contexts, grams, mixing_model, totals, whole_contexts
 from quotelake.llm.language import build_model, fit_languages, language_column, suffix_automaton
 from quotelake.llm.lm_scoring import score_documents
 from quotelake.llm.quality_rules import learn_rules, text_counts
@@ -166,7 +166,9 @@ def test_byte_probabilities_add_up_to_one():
     assert list(np.diff(offsets)) == [20, 1, 8] and codes[20] & 255 == END
     keys, n = np.unique(codes, return_counts=True)
     tables = count_contexts(keys, n, range(ORDERS))
-    model = fit_mixing(codes, tables[:SHORT], keys, totals(keys, tables[SHORT:], range(SHORT, ORDERS)))
+    lesson = Lesson()
+    lesson.learn(keys, totals(keys, tables, range(ORDERS)), n)
+    model = mixing_model(lesson.state())
     for context in codes[:5]:
         every = (context & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
         assert (2.0 ** -model.cost(every, totals(every, tables, range(ORDERS)))).sum() == pytest.approx(1, abs=1e-4)
@@ -186,6 +188,19 @@ def test_no_context_reads_counts_of_another_in_a_large_corpus():
     assert (totals(inside[:1000], tables, range(ORDERS))[-1] > 0).all()
 
 
+def test_scores_of_unusual_corpora(spark):
+    """Two scripts in one text, words that occur once, no text at all, and no row."""
+    def scored(texts):
+        return score_documents(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True)).collect()
+
+    mixed = [f"the quick brown fox number {i} " * 5 + "".join(chr(0x4E00 + i * k * 7 % 2000) for k in range(300)) for i in range(10)]
+    for texts in (mixed, ["hello world"], [None, ""], []):
+        found = scored(texts)
+        assert len(found) == len(texts) and all(r.score < 0 and math.isfinite(r.score) and r.n_known == r.n_tokens for r in found)
+    repeated = {r.score for r in scored(["one two three"] * 5)}
+    assert len(repeated) == 1
+
+
 def test_joined_costs_equal_those_at_hand(spark, monkeypatch):
     docs, training = table(spark, documents()), F.col("doc_id") % 4 != 0
     found = by_id(score_documents(spark, docs, training), "score", "bits_per_byte")
