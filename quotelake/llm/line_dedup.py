@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.codec import bind
 from quotelake.llm.columns import WHITESPACE, lower_ascii
 from quotelake.session import write_once
 
@@ -36,21 +37,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_length: int =
     line and stays null. An empty table gives an empty table.
 
     Lines are compared by a 64-bit hash. Counts are combined before the shuffle,
-    so a line in a third of all documents costs each task one row.
+    so a line in a third of all documents costs each task one row. The work grows
+    in proportion to the lines of a text.
     """
-    keys = write_once(spark, docs.select("doc_id", F.array_compact(F.array_distinct(_line_keys(F.col("text"), min_length))).alias("keys"))
-                      .where(F.size("keys") > 0), "line-keys").select("doc_id", F.explode("keys").alias("key"))
+    version = F.xxhash64("text")
+    keys = write_once(spark, docs.select("doc_id", version.alias("version"), _line_keys(F.col("text"), min_length).alias("keys"))
+                      .where(F.exists("keys", F.isnotnull)), "line-keys")
     # Written out, so that the join with it may split the rows of a very common line.
-    repeated = write_once(spark, keys.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
-                          .where(F.col("n") >= min_documents).select("key", "last"), "repeated-lines")
-    drops = (keys.join(repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("last")))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_drops")))
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    lines = _lines(F.col("text"))
-    marked = F.zip_with(lines, _line_keys(F.col("text"), min_length),
-                        lambda line, key: F.when(key.isNull() | ~F.array_contains("_drops", key), line))
-    return (joined.withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("_kept", F.when(F.col("_drops").isNotNull(), F.array_compact(marked)))
-            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
+    repeated = write_once(spark, keys.select("doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("key")).groupBy("key")
+                          .agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= min_documents).select("key", "last"), "repeated-lines")
+    # Rows that share id and text lose the same places, each once.
+    places = (keys.select("doc_id", "version", F.posexplode("keys").alias("place", "key")).join(repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("last")))
+              .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.array_sort(F.collect_set("place")).alias("_places")))
+    joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+    n_lines, n_dropped = F.size(_lines(F.col("text"))), F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places"))
+    rest = bind(_lines(F.col("text")), lambda lines: bind(F.concat(F.array(F.lit(-1)), "_places", F.array(F.size(lines))), lambda ends: _between(lines, ends)))
+    return (joined.withColumn("n_lines", n_lines.cast("long")).withColumn("n_dropped", n_dropped.cast("long"))
+            .withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest))
             .select(*dict.fromkeys([*docs.columns, "n_lines", "n_dropped"])))
+
+
+def _between(lines: Column, ends: Column) -> Column:
+    """The lines that lie between the given places, joined."""
+    runs = F.transform(F.slice(ends, F.lit(1), F.size(ends) - 1), lambda end, i: F.slice(lines, end + 2, F.get(ends, i + 1) - end - 1))
+    return F.array_join(F.flatten(runs), "\n")

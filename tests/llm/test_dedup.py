@@ -35,6 +35,13 @@ def test_repeated_lines_stay_only_in_the_last_document(spark):
     assert sum(x[2] for x in expected.values()) >= 8
 
 
+def test_very_long_texts_lose_repeated_lines(spark):
+    lines = [f"entry number {k} of a very long listing" for k in range(100_000)]
+    texts = {k: "\n".join(lines[:50_000] + [f"only in text {k}"] + lines[50_000:]) for k in range(3)}
+    found = by_id(drop_repeated_lines(spark, table(spark, texts)), "text", "n_lines", "n_dropped")
+    assert found == {0: ("only in text 0", 100_001, 100_000), 1: ("only in text 1", 100_001, 100_000), 2: (texts[2], 100_001, 0)}
+
+
 def test_copied_passages_go_from_the_later_document(spark):
     texts = documents()
     first = {}
