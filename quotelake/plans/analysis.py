@@ -133,13 +133,15 @@ def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.min("fetched_at").alias("member_from"), F.max_by("next_at", "n").alias("member_to"), F.count("*").alias("snapshots")).drop("stay"))
 
 
-def _daily_gaps(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def daily_gaps(spark: SparkSession, tables_dir: str, filled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Market times by number, and the ranges of numbers that each listed symbol lacks per day.
 
     Within a day a symbol's gaps lie between its landed numbers, so no row is made per missing bar.
+    ``filled`` has ``symbol`` and ``bar_ts`` of bars that landed later, at times that others have.
     """
     listings = read_table(spark, tables_dir, "listings").select("symbol", "listed_on", "delisted_on")
-    landed = (latest_observations(_observations(spark, tables_dir), count=False).select("symbol", "bar_ts")
+    landed = latest_observations(_observations(spark, tables_dir), count=False).select("symbol", "bar_ts")
+    landed = ((landed if filled is None else landed.union(filled.select("symbol", "bar_ts")).distinct())
               .join(listings.select("symbol").distinct(), "symbol", "left_semi"))
     # One row per market time: few, so numbering them in one task is no burden.
     times = landed.select("bar_ts").distinct().select("bar_ts", F.row_number().over(Window.orderBy("bar_ts")).alias("n"), F.to_date("bar_ts").alias("day"))
@@ -154,7 +156,7 @@ def _daily_gaps(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 def refetch_requests(spark: SparkSession, tables_dir: str, batch_size: int = RUN_DEFAULTS["batch_size"]) -> DataFrame:
     """Provider requests that fetch every missing bar: one day and up to ``batch_size`` symbols each."""
-    times, gaps = _daily_gaps(spark, tables_dir)
+    times, gaps = daily_gaps(spark, tables_dir)
     lacking = gaps.groupBy("day", "symbol").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum(F.col("high") - F.col("low") + 1).alias("missing"))
     place = F.row_number().over(Window.partitionBy("day").orderBy("symbol")) - 1
     requests = (lacking.withColumn("request_no", F.floor(place / batch_size).cast("int")).groupBy("day", "request_no")
@@ -164,9 +166,9 @@ def refetch_requests(spark: SparkSession, tables_dir: str, batch_size: int = RUN
             .select("day", "request_no", "symbols", "from_ts", "to_ts", "missing"))
 
 
-def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bar_gaps(spark: SparkSession, tables_dir: str, filled: DataFrame | None = None) -> DataFrame:
     """Bars that never landed for listed symbols, as ranges of consecutive market times."""
-    times, gaps = _daily_gaps(spark, tables_dir)
+    times, gaps = daily_gaps(spark, tables_dir, filled)
     # Gaps that touch across days are joined.
     by_time = Window.partitionBy("symbol").orderBy("low")
     new = F.coalesce(F.lag("high").over(by_time) + 1 != F.col("low"), F.lit(True)).cast("int")

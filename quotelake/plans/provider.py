@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.codec import bar_message, typed_bar_columns
+from quotelake.functions.measures import finite_or_null
 from quotelake.functions.timefmt import lookback_start
 from quotelake.operators.fetch import CallLogProvider, fetch_bars, run_report
-from quotelake.operators.universe import supported_runs, with_defaults
+from quotelake.operators.universe import RUN_DEFAULTS, supported_runs, with_defaults
 from quotelake.operators.vendor import drop_empty_bars, period_rows
+from quotelake.plans.analysis import bar_gaps, daily_gaps
 from quotelake.plans.universe import _read, page_symbol_table, run_chunks
 from quotelake.schemas import MEASURES
 from quotelake.session import job_folder, write_once
@@ -71,6 +73,34 @@ def provider_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lake(spark, f"{work}/lake", "parquet").select(*typed_bar_columns())
 
 
+BACKFILL_TOPIC = "bars-backfill"
+
+
+def fill_gaps(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Publish and land the missing hourly bars that the provider's answers have; returns those landed by this call.
+
+    ``work`` keeps the topic, the lake and its checkpoint. Called again with the same
+    folder, it fills only what is still missing. The ranges that no answer covers are written to
+    ``still-missing`` there. Of several answers for a bar, that of the latest run counts.
+    """
+    work = work or job_folder(spark, "backfill")
+    landed = write_once(spark, read_lake(spark, f"{work}/lake", "parquet").select(*typed_bar_columns()), "filled-before")
+    times, gaps = daily_gaps(spark, tables_dir, landed)
+    offered = recorded_answers(spark, tables_dir).published().where(F.col("interval") == RUN_DEFAULTS["interval"])
+    cleaned = [finite_or_null(F.col(c)).alias(c) for c in ("open", "high", "low", "close")]
+    whole = F.when(F.col("volume") == F.floor("volume"), F.col("volume")).alias("volume")
+    best = F.max(F.struct("started_at", *cleaned, whole)).alias("bar")
+    fill = (offered.join(times, "bar_ts").join(gaps.toDF("symbol", "day", "first", "last"), ["symbol", "day"]).where("n between first and last")
+            .select("symbol", "bar_ts", "started_at", "open", "high", "low", "close", "volume").groupBy("symbol", "bar_ts").agg(best)
+            .select(F.lit(BACKFILL_TOPIC).alias("topic"), "symbol", "bar_ts", "bar.*", F.lit(None).cast("double").alias("adj_close")))
+    topic = Transport.files(f"{work}/topic")
+    publish(messages(fill), topic)
+    LakeStream(spark, topic, None, f"{work}/lake", f"{work}/checkpoint").drain()
+    now = read_lake(spark, f"{work}/lake", "parquet").select(*typed_bar_columns())
+    bar_gaps(spark, tables_dir, now).write.mode("overwrite").parquet(f"{work}/still-missing")
+    return now.join(landed, ["symbol", "bar_ts"], "left_anti")
+
+
 #: A run of letters, digits, dots, underscores and hyphens with a digit in it: an id, a number or an address.
 VARYING_WORD = r"(?<![A-Za-z0-9._-])[A-Za-z._-]*+[0-9][A-Za-z0-9._-]*+"
 
