@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.text import LETTER_OR_DIGIT, LOWER, Words, pieces, ranges, whole_windows, window_hashes
 from quotelake.session import write_once
 
-#: Bits of the filter that documents are read against, whatever the size of the benchmark.
-FILTER_BITS = 1 << 24
+#: Bits of the filter that documents are read against, for each passage and at most (64 MB in each process).
+BITS_PER_PASSAGE, MOST_BITS = 64, 1 << 29
 
 
 def _longs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -58,7 +58,7 @@ def _candidates(filter_bits, lengths: list[int], size: int):
                 hashes, found, shingles = words.hashes(), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
                 for k in lengths:
                     own = window_hashes(hashes, k)
-                    slot = own % np.uint64(FILTER_BITS)
+                    slot = own % np.uint64(64 * len(bits))
                     hit = np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool) & whole_windows(words.first, k))
                     found.append(hit)
                     shingles.append(own[hit])
@@ -90,7 +90,8 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     that shingle alone is joined; its place in the passage bounds where the passage
     can start and end, and the words there are then compared. Rarity counts the
     benchmark's own passages, and affects speed only. Documents meet the join only with
-    shingles that pass a bit filter of fixed size.
+    shingles that pass a bit filter, which grows with the number of passages up to MOST_BITS;
+    beyond some 8 million passages more shingles pass it and meet the join.
 
     Null or wordless texts hold nothing and null or wordless items are in nothing. Repeated
     items each count; a null ``item_id`` marks words but names no item.
@@ -104,10 +105,11 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     prefix = write_once(spark, tokens.join(rarity, "shingle").groupBy("passage").agg(
         F.min_by(F.struct("shingle", "offset", "words", "shingle_words"), F.struct("n", "shingle", "offset")).alias("least"))
         .select("passage", "least.*"), "benchmark-prefixes")
-    slot = F.col("shingle").bitwiseAND(FILTER_BITS - 1)
+    size = min(MOST_BITS, 1 << max(16, (BITS_PER_PASSAGE * prefix.count()).bit_length()))
+    slot = F.col("shingle").bitwiseAND(F.lit(size - 1))
     filled = (prefix.select(F.shiftright(slot, 6).cast("int").alias("at"), F.expr("shiftleft(1L, int(shingle & 63))").alias("bits"))
               .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits = np.zeros(size // 64, np.int64)
     bits[filled.column("at").to_numpy()] = filled.column("bits").to_numpy()
     lengths = sorted(r[0] for r in prefix.select("shingle_words").distinct().collect())
     scanned = write_once(spark, docs.select("doc_id", "text").mapInArrow(
