@@ -181,7 +181,7 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
-def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20_000, most_terms: int = 500) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``sample_rows`` rows; equal texts count once.
 
     A word becomes a term if toxic documents use it at least nine times as often as clean ones,
@@ -210,8 +210,8 @@ def fit_toxicity(spark: SparkSession, labelled: DataFrame, sample_rows: int = 20
                           .agg(toxic.alias("t"), clean.alias("c"))).select("word")
     uses = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.xxhash64(F.get("words", at - 1), F.get("words", at + 1)).alias("context")))
     near = listed.select("toxic", F.inline(uses)).join(by_document, "word").distinct()
-    found = (telling(near.groupBy("word").agg(toxic.alias("t"), clean.alias("c")))
-             .orderBy((F.col("t") - 9 * usual).desc(), "word").limit(most_terms).collect())
+    # The bounded sample bounds the terms.
+    found = telling(near.groupBy("word").agg(toxic.alias("t"), clean.alias("c"))).collect()
     terms = sorted(r.word for r in found)
     lexicon = build_lexicon(terms)
     shared = spark.sparkContext.broadcast(lexicon)
