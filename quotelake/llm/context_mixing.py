@@ -27,7 +27,7 @@ END = 10
 BINS = 33
 PRIOR = 0.1
 #: Slots of each process's memory of byte costs.
-CACHE_BITS = 21
+CACHE_BITS = 20
 
 
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:

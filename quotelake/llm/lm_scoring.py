@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ WORD, GRAM = 0, 1
 #: Words that make up at least this share of all tokens go to every task: at most as many as the number says.
 MOST_SHARED = 1 << 19
 #: As many of the most frequent byte contexts go to every task with their costs.
-MOST_CODES = 1 << 21
+MOST_CODES = 1 << 20
 #: Text whose counts a task merges before it sends them on.
 COUNTED_BYTES = 12 << 20
 #: Byte contexts that are priced at a time.
@@ -123,14 +122,14 @@ def _score(costs, shared_words):
     """What the frequent bytes of each text cost and its frequent words add to the base score, and its other bytes and words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, logs = shared_words.value
+        known_words, logs = shared_words.value
         for batch in batches:
             for piece in pieces(batch):
                 words = Words.of(piece.column("text"), fold=LOWER)
                 codes, offsets = grams(words)
                 hashes = words.hashes()
-                at = index.get_indexer(hashes)
-                rare = at < 0
+                at = np.searchsorted(known_words, hashes)
+                rare = known_words[at] != hashes
                 known = np.concatenate([[0.0], np.cumsum(np.where(rare, 0.0, logs[at]))])[words.first]
                 rare_first = np.concatenate([[0], np.cumsum(rare)])[words.first]
                 bits = costs.value.find(codes).astype(float)
@@ -168,7 +167,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     total, distinct = total + ends, distinct + (ends > 0)
     least = max(1, total // MOST_SHARED)
     frequent = words.where(F.col("n") > least).toArrow()
-    shared = (pd.Index(frequent.column("word").to_numpy().view(np.uint64)), np.append(np.log10(frequent.column("n").to_numpy() + 1.0), 0.0))
+    hashes = frequent.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    # The last entry is for words beyond all others; none has that hash.
+    shared = (np.append(hashes[order], ~np.uint64(0)), np.append(np.log10(frequent.column("n").to_numpy() + 1.0)[order], 0.0))
     costs = _byte_costs(spark, counts.where(F.col("kind") == GRAM))
     few_uses = _least_uses(costs)
     often = costs.where(F.col("uses") > few_uses).select("code", "bits").toArrow().sort_by("code")
