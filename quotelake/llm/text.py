@@ -27,6 +27,8 @@ LETTER_OR_DIGIT = np.zeros(256, dtype=bool)
 LETTER_OR_DIGIT[48:58] = LETTER_OR_DIGIT[97:123] = LETTER_OR_DIGIT[128:] = True
 
 _K1, _K2, _K3 = (np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
+#: Multipliers of two independent window hashes.
+FACTORS = _K1, _K3
 _LOW_BYTES = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 
 
@@ -113,14 +115,14 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return h
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, size: int, factor: np.uint64 = _K1) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes; run i starts at word i."""
     n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     h = words[:n].copy()
     for k in range(1, size):
-        h *= _K1
+        h *= factor
         h += words[k:k + n]
     return mix(h)
 

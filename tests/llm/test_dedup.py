@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from quotelake.llm import minhash, simhash
+from quotelake.llm import minhash, simhash, substring_dedup
 from quotelake.llm.line_dedup import drop_repeated_lines
 from quotelake.llm.substring_dedup import remove_copied_passages
 from tests.llm.rows import LOWER, by_id, documents, table, words
@@ -69,6 +69,28 @@ def test_documents_that_share_an_id_do_not_remove_each_other(spark):
     assert removed == [(0, 0), (1, 20), (1, 20), (2, 20)]
 
 
+@pytest.mark.parametrize("check", [1, 8])
+def test_copied_passages_with_longer_hashes(spark, monkeypatch, check):
+    texts = documents()
+    expected = by_id(remove_copied_passages(spark, table(spark, texts)), "n_removed", "text")
+    monkeypatch.setattr(substring_dedup, "check_bytes", lambda size: check)
+    assert by_id(remove_copied_passages(spark, table(spark, texts)), "n_removed", "text") == expected
+
+
+def test_windows_with_equal_first_hashes_are_told_apart():
+    hashes, second, docs = np.array([5, 5, 5, 9, 5], np.uint64), np.array([1, 2, 1, 1, 2], np.uint64), np.array([4, 1, 6, 8, 3])
+    none = substring_dedup.NO_SOURCE
+    assert substring_dedup.least_documents(hashes, second, docs).tolist() == [none, none, 4, none, 1]
+    assert [substring_dedup.check_bytes(n) for n in (0, 10**8, 3 * 10**10, 10**14)] == [0, 0, 1, 4]
+
+
+def test_a_passage_of_every_document_reaches_the_index_once_a_group():
+    passage = " ".join(f"w{k}" for k in range(13))
+    group = pa.table({"group": pa.array([0] * 500, pa.int32()), "doc_id": range(500), "text": [passage] * 500})
+    sent = substring_dedup._index_entries(13, 4, 0)(group)
+    assert [len(x) for x in sent.column("hashes").to_pylist()] == [substring_dedup.HASH_BYTES]
+
+
 def fingerprint(text):
     own = words(text)
     shingles = [" ".join(own[k:k + 4]) for k in range(max(1, len(own) - 3))] if own else []
