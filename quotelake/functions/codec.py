@@ -85,6 +85,30 @@ def decode(value: Column, schema: T.StructType = BAR_MESSAGE_SCHEMA) -> Column:
     return bind(message_text(value), lambda text: parse_object(text, schema))
 
 
+def other_fields(value: Column, known: list[str]) -> Column:
+    """The fields of a message beyond the ``known`` ones, as a map from name to number and text.
+
+    A number has its value as ``number``. A string, a boolean and a nested value have a ``text``, the
+    last as compact JSON. JSON null and a bare NaN have neither. A repeated name has one of its values.
+    The value must be a message that ``decode`` accepts.
+    """
+    def fields(text: Column) -> Column:
+        return F.struct(F.from_json(text, "map<string,string>", _STRICT).alias("texts"), F.from_json(text, "map<string,variant>", _STRICT).alias("values"))
+
+    def describe(text: Column, variant: Column) -> Column:
+        kind = F.schema_of_variant(variant)
+        # A bare NaN has quotes in its text, but not in its value.
+        sent = (kind != "STRING") | (text == F.try_variant_get(variant, "$", "string"))
+        number = kind.rlike(_NUMERIC_VARIANT)
+        return F.struct(F.when(number, text.try_cast("double")).alias("number"), F.when(~number & sent, text).alias("text"))
+
+    def described(message: Column) -> Column:
+        names = F.array_except(F.map_keys(message["texts"]), F.array(*map(F.lit, known)))
+        return F.map_from_arrays(names, F.transform(names, lambda name: describe(message["texts"][name], message["values"][name])))
+
+    return bind(bind(message_text(value), fields), described)
+
+
 def decode_columns(df: DataFrame, schema: T.StructType = BAR_MESSAGE_SCHEMA,
                    keep: list[str] | None = None, value_col: str = "value") -> DataFrame:
     """Replace ``value`` by the decoded fields, in schema order, after the ``keep`` columns."""

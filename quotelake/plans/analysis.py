@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.bars import latest_trades
-from quotelake.operators.messages import BAR_TOPICS, keyed_observations, latest_observations, of_topics
+from quotelake.operators.messages import BAR_TOPICS, keyed_observations, latest_observations, of_topics, typed_bars
 from quotelake.operators.pages import html_table_extract, page_symbols
 from quotelake.operators.universe import RUN_DEFAULTS
 from quotelake.session import job_folder, use_utc
@@ -14,6 +14,10 @@ from quotelake.sources.tables import read_table
 from quotelake.streaming.lake import read_since, write_by_date
 
 
+DATED_BAR_SCHEMA = ("topic string, partition int, offset bigint, broker_ts timestamp, symbol string, bar_ts timestamp, "
+                    "open double, high double, low double, close double, volume bigint, ingest_ts timestamp")
+
+
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return keyed_observations(of_topics(read_table(spark, tables_dir, "topic_messages"), BAR_TOPICS))
@@ -25,18 +29,20 @@ def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_range(spark: SparkSession, tables_dir: str, symbol: str = "qzx",
                start: str = "2024-03-11 00:00:00", end: str = "2024-03-16 00:00:00") -> DataFrame:
-    """One symbol's latest bars within a bar-time range, from a lake by ingest date.
+    """One symbol's latest bars within a bar-time range, from a lake of all bar records by ingest date.
 
     No bar lands before it starts, so only ingest dates from the range's first day on are opened.
     """
+    use_utc(spark)
     lake = f"{job_folder(spark, 'dated-lake')}/bars"
-    write_by_date(_observations(spark, tables_dir), lake, F.to_date("broker_ts"), ["symbol", "bar_ts"])
+    records = of_topics(read_table(spark, tables_dir, "topic_messages"), BAR_TOPICS).withColumnRenamed("timestamp", "broker_ts")
+    write_by_date(typed_bars(records, extra=["broker_ts"]), lake, F.to_date("broker_ts"), ["symbol", "bar_ts"])
     return range_in_lake(spark, lake, symbol, start, end)
 
 
 def range_in_lake(spark: SparkSession, lake: str, symbol: str, start: str, end: str) -> DataFrame:
-    """The lookup itself, over typed observations landed in either folder layout."""
-    rows = read_since(spark, lake, start[:10])
+    """The lookup itself, over typed bar records landed in either folder layout."""
+    rows = read_since(spark, lake, start[:10], DATED_BAR_SCHEMA)
     wanted = rows.where((F.col("symbol") == symbol.upper()) & (F.col("bar_ts") >= F.lit(start).cast("timestamp")) & (F.col("bar_ts") < F.lit(end).cast("timestamp")))
     return latest_observations(wanted)
 

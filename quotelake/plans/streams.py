@@ -18,7 +18,7 @@ from quotelake.operators.fetch import ProviderError, fetch_bars, run_report
 from quotelake.operators.publish import batch_counts, snapshot_messages
 from quotelake.operators.pages import page_symbols
 from quotelake.operators.universe import RUN_DEFAULTS, SUPPORTED_PROVIDERS, chunks_of_runs, supported_runs
-from quotelake.schemas import BAR_MESSAGE_SCHEMA, MEASURES, TICK_MESSAGE_SCHEMA
+from quotelake.schemas import BAR_MESSAGE_SCHEMA, FULL_BAR_SCHEMA, MEASURES, TICK_MESSAGE_SCHEMA
 from quotelake.session import job_folder, use_utc
 from quotelake.sources.folders import names_in
 from quotelake.sources.tables import read_table, table_path
@@ -119,15 +119,24 @@ def drain_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_added(spark, f"{work}/lake", ["first", "second"]).select("format", F.col("number").alias("run"), "rows")
 
 
-def plain_layout_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the bar topics in the plain wall-clock layout and read the whole lake back per format."""
+def both_layouts_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land one bar topic in the plain wall-clock layout and the other by ingest date; read the whole lake back per format."""
     use_utc(spark)
-    work = job_folder(spark, "plain-lake")
-    stream = bar_lake_stream(spark, table_topics(tables_dir), f"{work}/lake", f"{work}/checkpoint", layout="plain")
-    stream.drain()
+    work = job_folder(spark, "mixed-lake")
+    for topic, layout in zip(BAR_TOPICS, ("plain", "partitioned")):
+        bar_lake_stream(spark, table_topics(tables_dir), f"{work}/lake", f"{work}/checkpoint-{layout}", topics=(topic,), layout=layout).drain()
     return read_lake_formats(spark, f"{work}/lake")
 
 
+def fields_beyond_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the bar topics with every field that was sent; list those beyond the bar schema, one row each."""
+    use_utc(spark)
+    work = job_folder(spark, "full-lake")
+    bar_lake_stream(spark, table_topics(tables_dir), f"{work}/lake", f"{work}/checkpoint", formats=("parquet",), every_field=True).drain()
+    landed = read_lake(spark, f"{work}/lake", "parquet", FULL_BAR_SCHEMA)
+    return landed.select("topic", "partition", "offset", F.explode("other_fields").alias("field", "_value")).select("topic", "partition", "offset", "field", "_value.*")
+
+
 # ------------------------------------------------------------------ publishing
 
 def landed_hourly_bars(spark: SparkSession, tables_dir: str, as_of: str = "2024-04-01 00:00:00",

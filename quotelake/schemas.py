@@ -16,6 +16,9 @@ TICK_MESSAGE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n
 # Provider measures of a vendor bar, in response order.
 MEASURES = ["open", "high", "low", "close", "adj_close", "volume"]
 
+# Fields of a message that its schema doesn't name, as they land.
+OTHER_FIELDS_TYPE = T.MapType(T.StringType(), T.StructType([T.StructField("number", T.DoubleType()), T.StructField("text", T.StringType())]))
+
 # Columns of a record as a topic source delivers it.
 TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType(), True),
@@ -39,5 +42,8 @@ PROVIDER_BAR_SCHEMA = T.StructType([
     T.StructField("volume", T.DoubleType(), True),
 ])
 
+# Landed bar messages with their place in the topic and every field that was sent.
+FULL_BAR_SCHEMA = T.StructType([*TOPIC_RECORD_SCHEMA.fields[:3], *BAR_MESSAGE_SCHEMA.fields, T.StructField("other_fields", OTHER_FIELDS_TYPE)])
+
 # Typed view of a landed bar message.
 TYPED_BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "ingest_ts"]

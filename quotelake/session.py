@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from quotelake.sources.folders import make_until_exit
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Without it, one object with a repeated key makes Spark drop every value of its message.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(master: str | None = None, app_name: str = "quotelake",
@@ -25,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "quotelake",
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
+        REPEATED_KEYS: "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,7 +45,8 @@ def build_session(master: str | None = None, app_name: str = "quotelake",
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Make the session clock UTC; bar buckets, folder names and ISO text are UTC."""
+    """Make the session clock UTC, as bar buckets, folder names and ISO text are; let JSON values repeat keys."""
+    spark.conf.set(REPEATED_KEYS, "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

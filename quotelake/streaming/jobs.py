@@ -15,16 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.codec import decode
+from quotelake.functions.codec import decode, other_fields
 from quotelake.schemas import BAR_MESSAGE_SCHEMA, TICK_MESSAGE_SCHEMA
+from quotelake.session import use_utc
 from quotelake.sources.topics import Transport, stream_topics
 from quotelake.streaming.lake import CLOCK_COLUMN, DEFAULT_FORMATS, LakeSink
 
 
-def decoded_stream(records: DataFrame, schema) -> DataFrame:
-    """Decoded fields in schema order plus the micro-batch clock used for folder names."""
-    msg = records.select(decode(F.col("value"), schema).alias("_msg"), F.current_timestamp().alias(CLOCK_COLUMN))
-    return msg.select(*[F.col("_msg")[f.name].alias(f.name) for f in schema.fields], CLOCK_COLUMN)
+def decoded_stream(records: DataFrame, schema, every_field: bool = False) -> DataFrame:
+    """Decoded fields in schema order plus the micro-batch clock used for folder names.
+
+    With ``every_field`` the record's place in the topic comes first, and the fields that
+    the schema doesn't name follow as the map ``other_fields``.
+    """
+    place = ["topic", "partition", "offset"] if every_field else []
+    msg = records.select(*place, "value", decode(F.col("value"), schema).alias("_msg"), F.current_timestamp().alias(CLOCK_COLUMN))
+    others = [F.when(F.col("_msg").isNotNull(), other_fields(F.col("value"), schema.fieldNames())).alias("other_fields")] if every_field else []
+    return msg.select(*place, *[F.col("_msg")[f.name].alias(f.name) for f in schema.fields], *others, CLOCK_COLUMN)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, drain: bool = True,
@@ -55,6 +62,7 @@ class LakeStream:
 
     ``topics`` are read from the earliest offset; ``schema`` is the message
     schema (bar or tick); ``formats`` are written in order for every batch.
+    ``every_field`` also lands what the schema doesn't name (see ``decoded_stream``).
     """
 
     spark: SparkSession
@@ -68,14 +76,16 @@ class LakeStream:
     format_options: dict | None = None
     continue_on_error: bool = False
     max_per_trigger: int | None = None
+    every_field: bool = False
 
     def sink(self, run: str, keep_statuses: bool = True) -> LakeSink:
         return LakeSink(self.lake_root, tuple(self.formats), self.layout, dict(self.format_options or {}),
                         self.continue_on_error, run, keep_statuses)
 
     def stream(self) -> DataFrame:
+        use_utc(self.spark)
         records = stream_topics(self.spark, self.transport, self.topics, self.max_per_trigger)
-        return decoded_stream(records, self.schema)
+        return decoded_stream(records, self.schema, self.every_field)
 
     def drain(self, run: str = "run") -> LakeSink:
         """Land everything pending, then stop; returns the sink with this run's write statuses."""

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions.codec import typed_bar_columns
 from quotelake.schemas import BAR_MESSAGE_SCHEMA
 from quotelake.sources.folders import names_in
 
@@ -139,23 +140,46 @@ def read_lake_formats(spark: SparkSession, root: str, formats=DEFAULT_FORMATS,
     return out
 
 
+LEGACY_TABLES = "bars", "set_aside"
+
+
+def take_over(spark: SparkSession, old_root: str, root: str, formats=DEFAULT_FORMATS) -> tuple[DataFrame, DataFrame]:
+    """Make one typed bar table from a lake whose restarts landed records again and whose formats differ.
+
+    Returns the bars and the rows set aside, which have no symbol or no bar time. A bar that
+    any format holds counts, and rows alike in all typed values count once. Rows set aside
+    keep the landed strings in ``landed``. The old lake is only read, once per format. Both tables are
+    written in one pass, as the folders ``table=bars`` and ``table=set_aside`` of ``root``,
+    which must be new, by the day of the ingest time.
+    """
+    landed = read_lake_formats(spark, old_root, formats)
+    usable = F.coalesce((F.col("symbol") != "") & F.col("bar_ts").isNotNull(), F.lit(False))
+    typed = (landed.select(*typed_bar_columns(), F.struct(*BAR_MESSAGE_SCHEMA.fieldNames()).alias("landed"))
+             .withColumn("table", F.when(usable, LEGACY_TABLES[0]).otherwise(LEGACY_TABLES[1]))
+             .withColumn("landed", F.when(~usable, F.col("landed"))).distinct())
+    (typed.withColumn("ingest_date", F.to_date("ingest_ts")).hint("rebalance", "table", "ingest_date")
+     .write.partitionBy("table", "ingest_date").parquet(root))
+    rows = spark.read.schema(typed.schema).parquet(root)
+    bars, aside = (rows.where(F.col("table") == name).drop("table", "ingest_date") for name in LEGACY_TABLES)
+    return bars.drop("landed"), aside
+
+
 def write_by_date(rows: DataFrame, root: str, date: Column, order: list[str]) -> None:
     """Write rows as Parquet under ``ingest_date=`` folders, sorted so that readers can skip row groups."""
     (rows.withColumn("ingest_date", date).hint("rebalance", "ingest_date").sortWithinPartitions("ingest_date", *order)
      .write.partitionBy("ingest_date").parquet(root))
 
 
-def read_since(spark: SparkSession, root: str, first_day: str) -> DataFrame:
+def read_since(spark: SparkSession, root: str, first_day: str, schema: T.StructType | str) -> DataFrame:
     """Rows ingested on ``first_day`` (``yyyy-MM-dd``, UTC) or later; folders of earlier days stay closed.
 
     ``root`` has ``ingest_date=`` folders or the plain ``yyyy/MM/dd`` layout, where the days
     are picked by folder name.
     """
     if any(name.startswith("ingest_date=") for name in names_in(spark, root)):
-        return spark.read.parquet(root).where(F.col("ingest_date") >= F.lit(first_day).cast("date")).drop("ingest_date")
+        return spark.read.schema(schema).parquet(root).where(F.col("ingest_date") >= F.lit(first_day).cast("date")).drop("ingest_date")
     days = [f"{year}/{month}/{day}" for year in names_in(spark, root) if year.isdigit() and year >= first_day[:4]
             for month in names_in(spark, f"{root}/{year}") for day in names_in(spark, f"{root}/{year}/{month}")]
     chosen = [f"{root}/{day}" for day in days if day.replace("/", "-") >= first_day]
-    schema = spark.read.option("recursiveFileLookup", "true").parquet(root).schema
     reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
     return reader.parquet(*chosen) if chosen else spark.createDataFrame([], schema)

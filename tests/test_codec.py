@@ -10,6 +10,7 @@ from quotelake.functions.codec import (
     bar_message, decode, decode_ticks, quarantine_reason, tick_message, typed_bar_columns, typed_tick_columns)
 from quotelake.functions.timefmt import bucket_start, epoch_seconds, in_lookback, iso_seconds_utc, width_micros
 from quotelake.schemas import BAR_FIELDS
+from quotelake.session import use_utc
 
 # Made-up messages for the test, with the fields each lands as (others null).
 DECODE_CASES = [
@@ -190,3 +191,11 @@ def test_usable_messages_with_unusual_text(spark):
     rows = spark.createDataFrame([(t.encode(),) for t in texts], "value binary").select(
         decode(F.col("value")).alias("m"), quarantine_reason(F.col("value")).alias("reason")).select("reason", "m.symbol", "m.Close", *typed_bar_columns("m.")[1:2]).collect()
     assert [(r.reason, r.symbol, r.Close, r.bar_ts.isoformat()) for r in rows] == [(None, "A", "3", "2024-03-04T13:30:00")] * 3
+
+
+def test_measure_with_repeated_keys_is_a_bad_bar(spark):
+    # A made-up message whose price is an object.
+    text = '{"symbol": "A", "datetime": "2024-03-04T10:00:00", "Open": {"a": 1, "a": 2}}'
+    use_utc(spark)
+    row = spark.createDataFrame([(bytearray(text.encode()),)], "value binary").select(quarantine_reason(F.col("value"))).first()
+    assert row[0] == "bad_bar"

@@ -85,7 +85,7 @@ def test_lakes_hold_every_record_per_format(spark, sf0001):
     recs = read_table(spark, sf0001, "topic_messages")
     decoded = decode_bar_records(recs.where(F.col("topic").isin(*BAR_TOPICS))).drop("topic", "partition", "offset")
     expected = rows(decoded)
-    for fn in (streams.bar_lake, streams.plain_layout_readback):
+    for fn in (streams.bar_lake, streams.both_layouts_readback):
         landed = fn(spark, sf0001)
         for fmt in ("json", "parquet"):
             assert rows(landed.where(F.col("format") == fmt).drop("format")) == expected

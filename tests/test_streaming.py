@@ -9,11 +9,11 @@ from quotelake.operators.bars import latest_trades, ohlcv_bars, tick_bars
 from quotelake.operators.messages import (
     keyed_observations, latest_observations, tick_message_bars, topic_hourly_counts, typed_ticks)
 from quotelake.plans import streams
-from quotelake.schemas import BAR_MESSAGE_SCHEMA
+from quotelake.schemas import BAR_MESSAGE_SCHEMA, FULL_BAR_SCHEMA
 from quotelake.sources.tables import read_table
 from quotelake.sources.topics import Transport
 from quotelake.streaming.jobs import bar_lake_stream
-from quotelake.streaming.lake import LakeWriteError, read_lake, read_lake_formats, read_status
+from quotelake.streaming.lake import LakeWriteError, read_lake, read_lake_formats, read_status, take_over
 from quotelake.streaming.stateful import (
     FirstArrivals, LatestBarsTable, LiveBars, UpdateLog, drain_aggregation, drain_into, stream_parquet_table,
     tick_bars_stream, topic_counts_stream)
@@ -237,3 +237,46 @@ def test_sink_writes_any_format(spark, tmp_path):
     assert rows(read_lake(spark, lake, "json")) == parquet
     csv = spark.read.schema(BAR_MESSAGE_SCHEMA).option("header", "true").option("recursiveFileLookup", "true").csv(f"{lake}/csv")
     assert csv.count() == 3
+
+
+def test_every_field_lands(spark, tmp_path):
+    # Made-up messages with fields outside the bar schema.
+    messages = [
+        '{"Open": 1.5, "symbol": "A", "Adj Close": 2.25, "open": 3, "note": "12", "flag": true, "none": null, "gone": NaN}',
+        '{"symbol": "B", "nested": {"z": [1, "x"], "a": {}}, "list": [ ], "quoted": "\\"NaN\\"", "plain": "NaN", "big": 12345678901234567890123}',
+        '{"twice": 1, "twice": 1, "deep": {"k": 1, "k": 1}}',
+        '{"symbol": "C"}', '{"extra": 1} junk', 'null', None, '{}']
+    records = [("t", 0, i, None, 0, None, m and bytearray(m.encode())) for i, m in enumerate(messages)]
+    source = str(tmp_path / "topic")
+    spark.createDataFrame(records, "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary").write.parquet(source)
+    root = str(tmp_path / "lake")
+    bar_lake_stream(spark, Transport.files(source), root, str(tmp_path / "ckpt"), topics=("t",), every_field=True).drain()
+    expected = {
+        0: {"Adj Close": (2.25, None), "open": (3.0, None), "note": (None, "12"), "flag": (None, "true"), "none": (None, None), "gone": (None, None)},
+        1: {"nested": (None, '{"z":[1,"x"],"a":{}}'), "list": (None, "[]"), "quoted": (None, '"NaN"'), "plain": (None, "NaN"), "big": (12345678901234567890123.0, None)},
+        2: {"twice": (1.0, None), "deep": (None, '{"k":1,"k":1}')},
+        3: {}, 4: None, 5: None, 6: None, 7: {}}
+    for fmt in ("json", "parquet"):
+        landed = read_lake(spark, root, fmt, FULL_BAR_SCHEMA).collect()
+        assert {r.offset: r.other_fields and {k: tuple(v) for k, v in r.other_fields.items()} for r in landed} == expected
+        assert sorted(r.symbol or "" for r in read_lake(spark, root, fmt).collect()) == [""] * 5 + ["A", "B", "C"]
+
+
+def test_old_lake_becomes_one_typed_table(spark, tmp_path):
+    def bar(symbol, close, at="2024-03-04T10:00:00"):
+        return ("1", "2", "1", close, "10.0", symbol, "1709546400.5", at)
+
+    old, nothing = str(tmp_path / "old"), (None,) * 8
+    landings = {"json/2024/03/04/10/batch_1": [bar("A", "1.5"), bar("A", "1.5"), bar("B", "NaN"), nothing],
+                "parquet/2024/03/04/10/batch_1": [bar("A", "1.50"), bar("", "1")],
+                "parquet/2024/03/05/11/batch_2": [bar("A", "1.5"), bar("A", "1.75"), bar("C", "2", "soon"), nothing]}
+    for folder, rows_of in landings.items():
+        spark.createDataFrame(rows_of, BAR_MESSAGE_SCHEMA).write.format(folder.split("/")[0]).save(f"{old}/{folder}")
+    before = sorted(os.walk(old))
+    bars, aside = take_over(spark, old, str(tmp_path / "new"))
+    assert bars.columns == ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "ingest_ts"]
+    assert sorted((r.symbol, r.close or 0, r.volume) for r in bars.collect()) == [("A", 1.5, 10), ("A", 1.75, 10), ("B", 0, 10)]
+    assert sorted((r.landed.symbol or "-", r.landed.datetime) for r in aside.where("landed.symbol is not null").collect()) == [("-", "2024-03-04T10:00:00"), ("C", "soon")]
+    assert aside.count() == 3 and sorted(os.walk(old)) == before
+    empty, none = take_over(spark, str(tmp_path / "missing"), str(tmp_path / "empty"))
+    assert empty.count() == none.count() == 0
