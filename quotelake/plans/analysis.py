@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quotelake.operators.bars import latest_trades
 from quotelake.operators.messages import BAR_TOPICS, keyed_observations, latest_observations, of_topics, typed_bars
 from quotelake.operators.pages import html_table_extract, page_symbols
 from quotelake.operators.universe import RUN_DEFAULTS
-from quotelake.session import job_folder, use_utc
+from quotelake.session import job_folder, use_utc, write_once
 from quotelake.sources.tables import read_table
 from quotelake.streaming.lake import read_since, write_by_date
 
@@ -107,19 +109,54 @@ def list_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count("*").alias("members"), F.when(total != 0, F.sum(F.col("weight") * F.col("gain")) / total).alias("weighted_return")))
 
 
-def return_correlations(spark: SparkSession, tables_dir: str, least_days: int = 3, blocks: int = 16) -> DataFrame:
+def _correlate(returns: pd.DataFrame) -> pd.DataFrame:
+    """Shared days and correlation of every pair of symbols of two blocks (or of one block with itself)."""
+    def matrix(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, symbols = pd.factorize(side["symbol"])
+        gains = np.zeros((returns["span"].max() + 1, len(symbols)))
+        has = np.zeros(gains.shape, bool)
+        gains[side["span"], row], has[side["span"], row] = side["gain"], True
+        return np.asarray(symbols, object), gains, has
+
+    one_block = returns["low"].iat[0] == returns["high"].iat[0]
+    returns = returns.assign(span=pd.factorize(returns["span"])[0])
+    a, x, has_x = matrix(returns[returns["block"] == returns["low"]])
+    b, y, has_y = matrix(returns[returns["block"] == returns["high"]])
+    # Gains are counted from those of the pair's first shared day: equal ones give exactly zero, and no digits are lost.
+    n, first_x, first_y, sx, sy, sxx, syy, sxy = np.zeros((8, len(a), len(b)))
+    for k in range(len(x)):
+        i, j = np.flatnonzero(has_x[k]), np.flatnonzero(has_y[k])
+        if not len(i) or not len(j):
+            continue
+        at = np.ix_(i, j) if len(i) < len(a) or len(j) < len(b) else np.s_[:, :]
+        gx, gy, new = x[k, i][:, None], y[k, j][None, :], n[at] == 0
+        first_x[at], first_y[at] = np.where(new, gx, first_x[at]), np.where(new, gy, first_y[at])
+        dx, dy = gx - first_x[at], gy - first_y[at]
+        for total, more in ((n, 1), (sx, dx), (sy, dy), (sxx, dx * dx), (syy, dy * dy), (sxy, dx * dy)):
+            total[at] += more
+    kept = (n >= returns["least_days"].iat[0]) & (sxx != 0) & (syy != 0)
+    i, j = np.nonzero(np.triu(kept, 1) if one_block else kept)
+    n, sx, sy, sxx, syy, sxy = (m[i, j] for m in (n, sx, sy, sxx, syy, sxy))
+    r = (sxy - sx * sy / n) / (np.sqrt(sxx - sx * sx / n) * np.sqrt(syy - sy * sy / n))
+    return pd.DataFrame({"one": a[i], "other": b[j], "days": n.astype("int64"), "r": r})
+
+
+def return_correlations(spark: SparkSession, tables_dir: str, least_days: int = 3, block_size: int = 512) -> DataFrame:
     """Correlation of the daily returns of every pair of symbols, over the days that both have one from the same earlier day.
 
-    Pairs share few days, so one side of the join is dealt into blocks to spread each day over many tasks.
+    Symbols are dealt into blocks of about ``block_size``, and each two blocks are compared by
+    themselves. So a task holds the pairs of two blocks, however many symbols there are, and pairs are never shuffled.
     """
-    returns = _daily_returns(spark, tables_dir)
-    a = returns.select(F.col("symbol").alias("symbol_a"), "day", "since", F.col("gain").alias("x"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    b = returns.select(F.col("symbol").alias("symbol_b"), "day", "since", F.col("gain").alias("y"), F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block"))
-    pairs = a.join(b, ["day", "since", "block"]).where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
-        F.count("*").alias("days"), F.corr("x", "y").alias("r"), ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"))
+    returns = write_once(spark, _daily_returns(spark, tables_dir).where("symbol is not null"), "returns")
+    blocks = -(-returns.select("symbol").distinct().count() // block_size) or 1
+    span = F.unix_date("day").cast("long") * (1 << 32) + F.unix_date("since")
+    dealt = returns.select("symbol", span.alias("span"), "gain", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("block"), F.lit(least_days).alias("least_days"))
+    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+    pairs = (met.drop("met").repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high")
+             .applyInPandas(_correlate, "one string, other string, days long, r double"))
     # Rounding can carry a full correlation past 1.
-    return (pairs.where((F.col("days") >= least_days) & F.col("vary"))
-            .select("symbol_a", "symbol_b", "days", F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)).alias("correlation")))
+    return pairs.select(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "days",
+                        F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
 
 
 def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
